@@ -1,0 +1,3 @@
+"""DuckDB reference SQL for the queries whose result SQL can state."""
+
+ORACLE_SQL: dict[str, str] = {}
