@@ -1 +1,140 @@
-"""Domain analytics jobs."""
+"""Domain analytics jobs over the cleaned and stored tables."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kartwise.config import new_run_dir
+from kartwise.plans import analytics as A
+from kartwise.plans import approx, identity, models
+from kartwise.plans.stored import stored_tables
+from kartwise.plans.views import product_performance, sales_summary
+from kartwise.sinks.files import materialize
+from kartwise.sources.raw import read_all_sheets
+
+
+def _stored(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
+    return stored_tables(read_all_sheets(spark, source_dir), names)
+
+
+def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's recorded total against the sum of its stored lines."""
+    t = _stored(spark, source_dir, "orders", "order_items")
+    return A.order_total_reconciliation(t["orders"], t["order_items"])
+
+
+def customer_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers' stored order count and average against values recomputed from orders."""
+    t = _stored(spark, source_dir, "customers", "orders")
+    return A.customer_totals_check(t["customers"], t["orders"])
+
+
+def store_daily_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and day: orders, deliveries, late deliveries, late rate and mean delay."""
+    return A.store_daily_delivery(_stored(spark, source_dir, "orders")["orders"])
+
+
+def partner_lateness_top10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the ten delivery partners with the highest late share (5+ rated orders)."""
+    return A.partner_lateness_top10(_stored(spark, source_dir, "orders")["orders"])
+
+
+def channel_funnel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly marketing funnel per channel."""
+    return A.channel_funnel_monthly(_stored(spark, source_dir, "marketing")["marketing"])
+
+
+def campaign_roas_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign-days whose stored ROAS disagrees with revenue over spend."""
+    return A.campaign_roas_mismatch(_stored(spark, source_dir, "marketing")["marketing"])
+
+
+def category_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, units and line revenue per product category."""
+    t = _stored(spark, source_dir, "order_items", "orders", "products")
+    return A.category_revenue_monthly(t["order_items"], t["orders"], t["products"])
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, the five products with the highest line revenue."""
+    t = _stored(spark, source_dir, "products", "order_items")
+    return A.top_products_per_category(product_performance(t["products"], t["order_items"]))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and money spent per ordering customer."""
+    return A.customer_rfm(_stored(spark, source_dir, "orders")["orders"])
+
+
+def first_order_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention by first-order cohort."""
+    return A.first_order_cohort_retention(_stored(spark, source_dir, "orders")["orders"])
+
+
+def feedback_rating_vs_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feedback volume and mean stored rating for late and not-late orders per category."""
+    t = _stored(spark, source_dir, "feedback", "orders")
+    return A.feedback_rating_vs_lateness(t["feedback"], t["orders"])
+
+
+def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by number of distinct products in the basket."""
+    return A.basket_size_histogram(_stored(spark, source_dir, "order_items")["order_items"])
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least ten baskets, with support, confidence, lift."""
+    return models.product_pair_affinity(_stored(spark, source_dir, "order_items")["order_items"])
+
+
+def sentiment_by_category_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sentiment counts per feedback category, with the negative share."""
+    return A.sentiment_by_category_monthly(_stored(spark, source_dir, "feedback")["feedback"])
+
+
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per order day."""
+    return approx.approx_daily_unique_customers(_stored(spark, source_dir, "orders")["orders"])
+
+
+def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 delivery delay per store."""
+    return approx.approx_delay_quantiles(_stored(spark, source_dir, "orders")["orders"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products by units."""
+    return approx.top_products_by_units(_stored(spark, source_dir, "order_items")["order_items"])
+
+
+def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers registered more than once, grouped through shared email or phone."""
+    customers = _stored(spark, source_dir, "customers")["customers"]
+    run_dir = new_run_dir(spark, "identity")
+
+    def checkpoint(df: DataFrame, round_no: int) -> DataFrame:
+        return materialize(spark, df, f"{run_dir}/labels/round={round_no}")
+
+    return identity.duplicate_customer_groups(customers, checkpoint)
+
+
+def sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sentiment predicted from feedback text, trained on non-held-out labelled rows.
+
+    The held-out accuracy is written next to the predictions as ``holdout_metrics.json``.
+    """
+    feedback = _stored(spark, source_dir, "feedback")["feedback"]
+    result = models.train_sentiment(feedback)
+    run_dir = new_run_dir(spark, "sentiment")
+    metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_rows": result.holdout_rows}
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(
+        f"{run_dir}/holdout_metrics.json"
+    )
+    return materialize(spark, result.predictions, f"{run_dir}/predictions")
+
+
+def forecast_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and sales forecast for the 28 days after the daily sales history."""
+    return models.forecast_daily_sales(sales_summary(_stored(spark, source_dir, "orders")["orders"]))
