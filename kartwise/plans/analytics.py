@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from kartwise.functions import delay_minutes, mean_of, money_ratio_2dp, round_quotient_2dp, safe_ratio
 from kartwise.plans.views import delivery_performance
 
-_LATE = F.col("actual_delivery_time") > F.col("promised_delivery_time")
-_BOTH_TIMES = F.col("actual_delivery_time").isNotNull() & F.col("promised_delivery_time").isNotNull()
+def _late() -> F.Column:
+    return F.col("actual_delivery_time") > F.col("promised_delivery_time")
+
+
+def _both_times() -> F.Column:
+    return F.col("actual_delivery_time").isNotNull() & F.col("promised_delivery_time").isNotNull()
 
 
 def month_of(col: str) -> F.Column:
@@ -75,9 +79,9 @@ def store_daily_delivery(orders: DataFrame) -> DataFrame:
     daily = rows.groupBy("store_id", F.to_date("order_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("actual_delivery_time").alias("delivered"),
-        F.count_if(F.coalesce(_LATE, F.lit(False))).alias("late"),
-        F.sum(F.when(_BOTH_TIMES, delay_minutes("actual_delivery_time", "promised_delivery_time"))).alias("_d"),
-        F.count_if(_BOTH_TIMES).alias("_dn"),
+        F.count_if(F.coalesce(_late(), F.lit(False))).alias("late"),
+        F.sum(F.when(_both_times(), delay_minutes("actual_delivery_time", "promised_delivery_time"))).alias("_d"),
+        F.count_if(_both_times()).alias("_dn"),
     )
     return daily.select(
         "store_id",
@@ -94,8 +98,8 @@ def partner_lateness_top10(orders: DataFrame, top: int = 10, min_rated: int = 5)
     """Per month, the partners with the highest late share among those with enough deliveries."""
     rows = orders.where(F.col("delivery_partner_id").isNotNull() & F.col("order_date").isNotNull())
     monthly = rows.groupBy(month_of("order_date").alias("month"), "delivery_partner_id").agg(
-        F.count_if(_BOTH_TIMES).alias("rated_orders"),
-        F.count_if(_BOTH_TIMES & _LATE).alias("late_orders"),
+        F.count_if(_both_times()).alias("rated_orders"),
+        F.count_if(_both_times() & _late()).alias("late_orders"),
     ).where(F.col("rated_orders") >= min_rated)
     share = monthly.withColumn("late_share", F.col("late_orders") / F.col("rated_orders"))
     w = Window.partitionBy("month").orderBy(F.col("late_share").desc(), F.col("delivery_partner_id").asc())
