@@ -12,11 +12,11 @@ from kartwise.plans import approx, identity, models
 from kartwise.plans.stored import stored_tables
 from kartwise.plans.views import product_performance, sales_summary
 from kartwise.sinks.files import materialize
-from kartwise.sources.raw import read_all_sheets
+from kartwise.sources.raw import SheetSet
 
 
 def _stored(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
-    return stored_tables(read_all_sheets(spark, source_dir), names)
+    return stored_tables(SheetSet(spark, source_dir), names)
 
 
 def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

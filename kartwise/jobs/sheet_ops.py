@@ -14,7 +14,7 @@ from kartwise.operators import dedup, keys, profile, rows
 from kartwise.plans.cleaning import CleanResult, clean_dataset, parent_key_sets
 from kartwise.plans.stored import cleaned_tables
 from kartwise.sinks.store import conform_to_stored, format_datetimes_as_text, round_integers_for_store
-from kartwise.sources.raw import read_all_sheets, read_sheet
+from kartwise.sources.raw import SheetSet, read_sheet
 from kartwise.specs import CLEAN_ORDER, DATASETS, ORDER_COL
 
 SHEET_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id",
@@ -23,7 +23,7 @@ SHEET_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "o
 
 def _sheets_by_table(spark: SparkSession, source_dir: str, names=CLEAN_ORDER) -> dict[str, DataFrame]:
     """Raw sheets keyed by their table name (raw_customers, ...)."""
-    sheets = read_all_sheets(spark, source_dir)
+    sheets = SheetSet(spark, source_dir)
     return {DATASETS[n].sheet: sheets[n] for n in names}
 
 
@@ -60,13 +60,13 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fk_keep_valid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines whose order and product both survived cleaning (order checked first)."""
-    sheets = read_all_sheets(spark, source_dir)
+    sheets = SheetSet(spark, source_dir)
     return keys.keep_valid(sheets["order_items"], list(parent_key_sets(sheets, DATASETS["order_items"]).items()))
 
 
 def fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw feedback rows whose order or customer did not survive cleaning, first failure only."""
-    sheets = read_all_sheets(spark, source_dir)
+    sheets = SheetSet(spark, source_dir)
     checks = list(parent_key_sets(sheets, DATASETS["feedback"]).items())
     return keys.orphans(sheets["feedback"], checks).select(
         ORDER_COL, "feedback_id", "order_id", "customer_id", "column"
@@ -104,7 +104,7 @@ def profile_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child rows per foreign key that name no cleaned parent, only counts above zero."""
-    sheets = read_all_sheets(spark, source_dir)
+    sheets = SheetSet(spark, source_dir)
     parts = []
     for name in ("order_items", "feedback"):
         spec = DATASETS[name]
@@ -191,19 +191,19 @@ def preview_dataset(spark: SparkSession, source_dir: str, n: int = 5) -> DataFra
 
 def load_round_integers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned feedback with the rating rounded half to even, as stored."""
-    fb = cleaned_tables(read_all_sheets(spark, source_dir), ["feedback"])["feedback"]
+    fb = cleaned_tables(SheetSet(spark, source_dir), ["feedback"])["feedback"]
     return round_integers_for_store(fb).select("feedback_id", "order_id", "customer_id", "rating")
 
 
 def load_conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned customers reduced to the stored table's columns, in input order."""
-    customers = cleaned_tables(read_all_sheets(spark, source_dir), ["customers"])["customers"]
+    customers = cleaned_tables(SheetSet(spark, source_dir), ["customers"])["customers"]
     return conform_to_stored(customers, DATASETS["customers"].stored_columns)
 
 
 def load_format_datetimes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order times rendered as text for a text-typed target."""
-    orders = cleaned_tables(read_all_sheets(spark, source_dir), ["orders"])["orders"]
+    orders = cleaned_tables(SheetSet(spark, source_dir), ["orders"])["orders"]
     cols = ["order_date", "promised_delivery_time", "actual_delivery_time"]
     return format_datetimes_as_text(orders.select("order_id", *cols), cols)
 

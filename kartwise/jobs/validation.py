@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kartwise.plans.stored import cleaned_tables
 from kartwise.plans.validation import delivery_features, rule_violation_counts as counts_of, validation_report
-from kartwise.sources.raw import read_all_sheets
+from kartwise.sources.raw import SheetSet
 from kartwise.specs import CLEAN_ORDER
 
 
 def _cleaned(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
-    return cleaned_tables(read_all_sheets(spark, source_dir), names)
+    return cleaned_tables(SheetSet(spark, source_dir), names)
 
 
 def _report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

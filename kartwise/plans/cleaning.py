@@ -31,7 +31,13 @@ from kartwise.functions import (
     trim_ws,
     whole_number,
 )
-from kartwise.operators.dedup import COPIES, exact_copy_groups, null_safe_match
+from kartwise.operators.dedup import (
+    COPIES,
+    exact_copy_groups,
+    first_per_key,
+    first_per_non_null_key,
+    null_safe_match,
+)
 from kartwise.operators.keys import (
     KEY_FIRST,
     KEY_ROWS,
@@ -40,6 +46,7 @@ from kartwise.operators.keys import (
     check_foreign_keys,
     is_key_survivor,
     is_key_violation,
+    keep_valid,
     with_key_stats,
 )
 from kartwise.operators.rows import all_null
@@ -245,7 +252,43 @@ def parent_key_sets(sheets: Mapping[str, DataFrame], spec: DatasetSpec) -> dict[
     return out
 
 
+def clean_rows(raw: DataFrame, spec: DatasetSpec | str, parents: Mapping[str, KeySet] | None = None) -> DataFrame:
+    """The cleaned rows alone, by the shortest plan (no logs or counters).
+
+    For a keyed dataset the first row per non-null key is always the first of its group of
+    exact copies, so the copy step can be skipped: one windowed first-row-per-key (with a
+    partial group limit before the shuffle) gives the survivors. Order lines have no key and
+    keep the exact-copy step. Foreign keys are then checked with semi joins.
+    """
+    if isinstance(spec, str):
+        spec = DATASETS[spec]
+    cols = spec.data_columns
+    nonblank = raw.where(~all_null(cols)).select(*cols, ORDER_COL)
+    if spec.key:
+        survivors = first_per_non_null_key(nonblank, spec.key[0])
+    else:
+        survivors = exact_copy_groups(nonblank).drop(COPIES)
+    typed = survivors.select(*typed_row(spec))
+    checks = [(c, parents[c]) for c, _ in spec.foreign_keys if parents and c in parents]
+    return keep_valid(typed, checks).select(*cols, ORDER_COL) if checks else typed
+
+
 def clean_lazy(sheets: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The cleaned rows of one dataset as a lazy plan (no writes, nothing materialised)."""
     spec = DATASETS[name]
-    return clean_dataset(sheets[name], spec, parent_key_sets(sheets, spec)).data
+    return clean_rows(sheets[name], spec, parent_key_sets(sheets, spec))
+
+
+def first_line_per_pair_rows(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """Stored order lines (first cleaned line per order and product) by the shortest plan.
+
+    The first raw line of an (order_id, product_id) pair is the first of its copies, and the
+    foreign-key test depends on the pair alone, so taking the first line per pair straight from
+    the sheet and then checking the keys gives the same rows as cleaning first.
+    """
+    spec = DATASETS["order_items"]
+    cols = spec.data_columns
+    nonblank = sheets["order_items"].where(~all_null(cols)).select(*cols, ORDER_COL)
+    firsts = first_per_key(nonblank, ["order_id", "product_id"]).select(*typed_row(spec))
+    checks = list(parent_key_sets(sheets, spec).items())
+    return keep_valid(firsts, checks).select(*cols, ORDER_COL)

@@ -10,13 +10,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from kartwise.plans.cleaning import clean_lazy
+from kartwise.plans.cleaning import clean_lazy, first_line_per_pair_rows
 from kartwise.plans.validation import first_line_per_order_product
 from kartwise.plans.views import stored_rating
 from kartwise.specs import CLEAN_ORDER
 
 
 def stored_form(name: str, cleaned: DataFrame) -> DataFrame:
+    """The stored rows of one cleaned dataset."""
     if name == "order_items":
         return first_line_per_order_product(cleaned)
     if name == "feedback":
@@ -31,4 +32,10 @@ def cleaned_tables(sheets: Mapping[str, DataFrame], names: Iterable[str] = CLEAN
 
 def stored_tables(sheets: Mapping[str, DataFrame], names: Iterable[str] = CLEAN_ORDER) -> dict[str, DataFrame]:
     """Lazy stored tables, for the views."""
-    return {n: stored_form(n, df) for n, df in cleaned_tables(sheets, names).items()}
+    out = {}
+    for n in names:
+        if n == "order_items":
+            out[n] = first_line_per_pair_rows(sheets)
+        else:
+            out[n] = stored_form(n, clean_lazy(sheets, n))
+    return out

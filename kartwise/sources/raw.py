@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,34 @@ def read_sheet(spark: SparkSession, source_dir: str, spec: DatasetSpec | str) ->
     if isinstance(spec, str):
         spec = DATASETS[spec]
     path = sheet_path(source_dir, spec.sheet)
-    if "://" not in path and not os.path.exists(path):
+    local = "://" not in path or path.startswith("file:")
+    if local and not os.path.exists(path.removeprefix("file:")):
         raise SchemaMismatch(f"sheet {spec.sheet} not found at {path}")
+    version = _local_version(path) if local else None
+    if version is None or _CHECKED.get(path) != version:
+        _check_schema(spark, path, spec)
+        if version is not None:
+            _CHECKED[path] = version
+    # The declared schema is given to the reader, so no file footer is read again.
+    return spark.read.schema(spec.raw_schema).parquet(path)
+
+
+# Sheets whose footer schema was already checked, by path, with the file version checked.
+_CHECKED: dict[str, tuple] = {}
+
+
+def _local_version(path: str) -> tuple | None:
+    p = path.removeprefix("file:")
+    try:
+        st = os.stat(p)
+    except OSError:
+        return None
+    if os.path.isdir(p):
+        return None  # a folder of part files may change without its own mtime moving
+    return (st.st_mtime_ns, st.st_size)
+
+
+def _check_schema(spark: SparkSession, path: str, spec: DatasetSpec) -> None:
     try:
         df = spark.read.parquet(path)
     except Exception as exc:  # the reader reports a missing path as an analysis error
@@ -45,9 +72,31 @@ def read_sheet(spark: SparkSession, source_dir: str, spec: DatasetSpec | str) ->
             )
     if problems:
         raise SchemaMismatch(f"sheet {spec.sheet}: " + "; ".join(problems))
-    return df.select(*spec.raw_schema.fieldNames())
 
 
 def read_all_sheets(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All six sheets, validated before any of them is used."""
     return {name: read_sheet(spark, source_dir, spec) for name, spec in DATASETS.items()}
+
+
+class SheetSet(Mapping):
+    """The six sheets of a folder, each read (and checked) the first time it is used.
+
+    Jobs that touch two sheets do not pay for listing and checking the other four.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_sheet(self.spark, self.source_dir, name)
+        return self._read[name]
+
+    def __iter__(self):
+        return iter(DATASETS)
+
+    def __len__(self) -> int:
+        return len(DATASETS)
