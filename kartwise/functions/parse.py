@@ -4,6 +4,9 @@ Every parser trims Unicode white space first and returns null for anything that
 accepted layout, so bad cells never raise, whatever the session's ANSI setting. The layouts are
 checked with an anchored regular expression and the value is then produced by a strict
 ``try_cast``, which also rejects impossible calendar values such as 2025-02-30 or hour 24.
+
+The ``*_of_trimmed`` forms take text that is already trimmed, so a projection that trims each
+cell once can parse it without trimming again.
 """
 
 from __future__ import annotations
@@ -33,49 +36,71 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _try_cast(col: Column, type_name: str) -> Column:
-    return col.try_cast(type_name)
+# -- on trimmed text ----------------------------------------------------------------------------
+
+def number_exact_of_trimmed(t: Column) -> Column:
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast(EXACT))
+
+
+def number_double_of_trimmed(t: Column) -> Column:
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+
+
+def whole_of_exact(d: Column) -> Column:
+    """An exact decimal as bigint when it is whole, else null."""
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
+
+
+def money_of_exact(d: Column) -> Column:
+    """An exact decimal rounded to cents, halves away from zero."""
+    return F.round(d, 2).try_cast(MONEY)
+
+
+def time_of_trimmed(t: Column) -> Column:
+    iso = t.try_cast("timestamp_ntz")
+    us = F.regexp_replace(t, US_TIME, "$3-$1-$2 $4:$5:00").try_cast("timestamp_ntz")
+    return F.when(t.rlike(ISO_TIME), iso).when(t.rlike(US_TIME), us)
+
+
+def date_of_trimmed(t: Column) -> Column:
+    iso = F.substring(t, 1, 10).try_cast("date")
+    us = F.regexp_replace(t, US_DATE, "$3-$1-$2").try_cast("date")
+    return F.when(t.rlike(ISO_DATE), iso).when(t.rlike(US_DATE), us)
+
 
+# -- on raw cells -----------------------------------------------------------------------------
 
 def number_exact(col: Column | str) -> Column:
     """Number text as an exact decimal, else null."""
-    t = trim_ws(col)
-    return F.when(t.rlike(NUMBER_TEXT), _try_cast(t, EXACT))
+    return number_exact_of_trimmed(trim_ws(col))
 
 
 def number_double(col: Column | str) -> Column:
     """Number text as a double, else null (``NaN``, ``1,299.00`` and ``n/a`` are null)."""
-    t = trim_ws(col)
-    return F.when(t.rlike(NUMBER_TEXT), _try_cast(t, "double"))
+    return number_double_of_trimmed(trim_ws(col))
 
 
 def whole_number(col: Column | str) -> Column:
     """Whole text as a bigint: ``3``, ``3.0`` and ``1e3`` parse; ``3.5`` and junk are null."""
-    d = number_exact(col)
-    return F.when(d == F.floor(d), _try_cast(d, "bigint"))
+    return whole_of_exact(number_exact(col))
 
 
 def money(col: Column | str) -> Column:
     """Number text rounded to cents, halves away from zero, as ``decimal(18,2)``."""
-    return _try_cast(F.round(number_exact(col), 2), MONEY)
+    return money_of_exact(number_exact(col))
 
 
 def time_text(col: Column | str) -> Column:
     """Time text as a zone-less timestamp; impossible values and other layouts are null."""
-    t = trim_ws(col)
-    iso = _try_cast(t, "timestamp_ntz")
-    us = _try_cast(F.regexp_replace(t, US_TIME, "$3-$1-$2 $4:$5:00"), "timestamp_ntz")
-    return F.when(t.rlike(ISO_TIME), iso).when(t.rlike(US_TIME), us)
+    return time_of_trimmed(trim_ws(col))
 
 
 def date_text(col: Column | str) -> Column:
     """Date text as a date; impossible dates and other layouts are null."""
-    t = trim_ws(col)
-    iso = _try_cast(F.substring(t, 1, 10), "date")
-    us = _try_cast(F.regexp_replace(t, US_DATE, "$3-$1-$2"), "date")
-    return F.when(t.rlike(ISO_DATE), iso).when(t.rlike(US_DATE), us)
+    return date_of_trimmed(trim_ws(col))
 
 
 def date_or_time_text(col: Column | str) -> Column:
     """Time text, or date text at midnight, as a zone-less timestamp."""
-    return F.coalesce(time_text(col), date_text(col).cast("timestamp_ntz"))
+    t = trim_ws(col)
+    return F.coalesce(time_of_trimmed(t), date_of_trimmed(t).cast("timestamp_ntz"))

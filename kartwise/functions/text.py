@@ -51,7 +51,12 @@ def title_case(col: Column | str) -> Column:
 
 def normalize_sentiment(col: Column | str) -> Column:
     """Trim, capitalise the first letter only, then expand ``Pos`` and ``Neg``."""
-    cap = capitalize_first(trim_ws(col))
+    return normalize_sentiment_of_trimmed(trim_ws(col))
+
+
+def normalize_sentiment_of_trimmed(col: Column | str) -> Column:
+    """Capitalise the first letter only, then expand ``Pos`` and ``Neg`` (text already trimmed)."""
+    cap = capitalize_first(col)
     out = cap
     for short, full in SENTIMENT_SYNONYMS.items():
         out = F.when(cap == F.lit(short), F.lit(full)).otherwise(out)

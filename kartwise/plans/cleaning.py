@@ -31,6 +31,15 @@ from kartwise.functions import (
     trim_ws,
     whole_number,
 )
+from kartwise.functions.parse import (
+    date_of_trimmed,
+    money_of_exact,
+    number_double_of_trimmed,
+    number_exact_of_trimmed,
+    time_of_trimmed,
+    whole_of_exact,
+)
+from kartwise.functions.text import normalize_sentiment_of_trimmed
 from kartwise.operators.dedup import (
     COPIES,
     exact_copy_groups,
@@ -63,7 +72,7 @@ def _identity(df: DataFrame) -> DataFrame:
 
 
 def typed_column(column: str, kind: str) -> Column:
-    """The cleaning expression for one column kind."""
+    """The cleaning expression for one column kind, from the raw cell."""
     if kind == "id":
         return F.col(column)
     if kind == "text":
@@ -86,10 +95,48 @@ def typed_column(column: str, kind: str) -> Column:
 
 
 def typed_row(spec: DatasetSpec) -> list[Column]:
-    """All data columns cleaned and typed, then the sheet-order column."""
+    """All data columns cleaned and typed, then the sheet-order column, as one projection."""
     return [typed_column(c, k).alias(c) for c, k in spec.columns] + [F.col(ORDER_COL)]
 
 
+def _from_trimmed(column: str, kind: str) -> Column:
+    c = F.col(column)
+    if kind in ("id", "text"):
+        return c
+    if kind == "city":
+        return title_case(c)
+    if kind == "sentiment":
+        return normalize_sentiment_of_trimmed(c)
+    if kind == "whole":
+        return whole_of_exact(F.col(f"_exact_{column}"))
+    if kind == "money":
+        return money_of_exact(F.col(f"_exact_{column}"))
+    if kind == "number":
+        return number_double_of_trimmed(c)
+    if kind == "time":
+        return time_of_trimmed(c)
+    if kind == "date":
+        return date_of_trimmed(c)
+    raise ValueError(f"unknown column kind {kind}")
+
+
+def typed_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The data columns cleaned and typed, then the sheet-order column.
+
+    Three projections: trim every text cell once, parse every number cell to an exact decimal
+    once, then derive the typed values. Each cell is trimmed, matched and parsed a single time
+    (Spark keeps the projections apart because their results are used more than once).
+    """
+    trimmed = df.select(
+        *[F.col(c) if k == "id" else trim_ws(c).alias(c) for c, k in spec.columns], F.col(ORDER_COL)
+    )
+    exact = trimmed.select(
+        "*",
+        *[number_exact_of_trimmed(F.col(c)).alias(f"_exact_{c}") for c, k in spec.columns if k in ("whole", "money")],
+    )
+    return exact.select(*[_from_trimmed(c, k).alias(c) for c, k in spec.columns], F.col(ORDER_COL))
+
+
 @dataclass
 class CleanResult:
     spec: DatasetSpec
@@ -223,7 +270,7 @@ def clean_dataset(
         )
     stage = stage_hook(stage)
     survivors = stage.where(is_key_survivor(spec.key[0])) if spec.key else stage
-    typed = survivors.select(*typed_row(spec))
+    typed = typed_frame(survivors, spec)
     checks = [(c, parents[c]) for c, _ in spec.foreign_keys if parents and c in parents]
     if checks:
         checked = checked_hook(check_foreign_keys(typed, checks))
@@ -268,7 +315,7 @@ def clean_rows(raw: DataFrame, spec: DatasetSpec | str, parents: Mapping[str, Ke
         survivors = first_per_non_null_key(nonblank, spec.key[0])
     else:
         survivors = exact_copy_groups(nonblank).drop(COPIES)
-    typed = survivors.select(*typed_row(spec))
+    typed = typed_frame(survivors, spec)
     checks = [(c, parents[c]) for c, _ in spec.foreign_keys if parents and c in parents]
     return keep_valid(typed, checks).select(*cols, ORDER_COL) if checks else typed
 
@@ -289,6 +336,6 @@ def first_line_per_pair_rows(sheets: Mapping[str, DataFrame]) -> DataFrame:
     spec = DATASETS["order_items"]
     cols = spec.data_columns
     nonblank = sheets["order_items"].where(~all_null(cols)).select(*cols, ORDER_COL)
-    firsts = first_per_key(nonblank, ["order_id", "product_id"]).select(*typed_row(spec))
+    firsts = typed_frame(first_per_key(nonblank, ["order_id", "product_id"]), spec)
     checks = list(parent_key_sets(sheets, spec).items())
     return keep_valid(firsts, checks).select(*cols, ORDER_COL)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from kartwise.operators.keys import KEY_FIRST, with_key_stats
 from kartwise.operators.rows import all_null
-from kartwise.plans.cleaning import typed_row
+from kartwise.plans.cleaning import typed_frame
 from kartwise.specs import ORDER_COL, DatasetSpec
 
 BATCH_COL = "batch_id"
@@ -137,7 +137,7 @@ class KeepFirstWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = self.key
-        rows = batch.where(~all_null(self.spec.data_columns) & F.col(key).isNotNull()).select(*typed_row(self.spec))
+        rows = typed_frame(batch.where(~all_null(self.spec.data_columns) & F.col(key).isNotNull()), self.spec)
         flagged = with_key_stats(rows, key)
         candidates = flagged.where(F.col(ORDER_COL) == F.col(KEY_FIRST)).drop("_key_first", "_key_rows")
         later_in_batch = flagged.where(F.col(ORDER_COL) != F.col(KEY_FIRST)).drop("_key_first", "_key_rows")
