@@ -6,6 +6,7 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+_SHIPPED: set[str] = set()
+
+
+def ensure_on_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers, for steps that run Python in tasks.
+
+    On a cluster the package is shipped with ``--py-files`` (or installed on the executors). In
+    local mode it is zipped once per Spark context and added with ``addPyFile``, so workers find
+    it whatever their working directory.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="kartwise-pyfiles-"), "kartwise.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job`` under the shared root."""
     root = ensure_checkpoint_dir(spark)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from kartwise.config import new_run_dir
 from kartwise.specs import DATASETS, ORDER_COL
 from kartwise.streaming.keep_first import KeepFirstWriter, Rollup, run_available, sheet_stream
-from kartwise.streaming.rollups import DAILY_SALES, DAILY_SENTIMENT, HOURLY_LATENESS
+from kartwise.streaming.rollups import DAILY_SALES, DAILY_SENTIMENT, HOURLY_LATENESS, ORDER_MONTH
 
 ORDERS = DATASETS["orders"]
 
@@ -23,7 +23,7 @@ SALES_SCHEMA = (
     "sale_day date, total_orders bigint, unique_customers bigint, total_sales decimal(28,2), "
     "average_order_value double"
 )
-LATENESS_SCHEMA = "window_start timestamp_ntz, delivered bigint, late bigint, late_rate double"
+LATENESS_SCHEMA = "window_start timestamp_ntz, delivered bigint, late bigint"
 SENTIMENT_SCHEMA = "feedback_date date, sentiment string, feedback_count bigint"
 
 
@@ -38,7 +38,8 @@ def stream_sheet(
 ) -> KeepFirstWriter:
     """Run (or resume) a keep-first cleaning stream over the sheet files in ``source_dir``."""
     spec = DATASETS[dataset]
-    writer = KeepFirstWriter(spec, f"{run_dir}/out", rollups, stamp_created_at)
+    partition_by = ORDER_MONTH if dataset == "orders" else None
+    writer = KeepFirstWriter(spec, f"{run_dir}/out", rollups, stamp_created_at, partition_by)
     stream = sheet_stream(spark, source_dir, spec, max_files_per_trigger)
     run_available(stream, writer, f"{run_dir}/checkpoint")
     return writer

@@ -43,15 +43,24 @@ def contact_tokens(customers: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame, checkpoint: Checkpoint, max_rounds: int = 100) -> DataFrame:
-    """(customer_id, label) where label is the smallest customer_id of its component."""
+    """(customer_id, label) where label is the smallest customer_id of its component.
+
+    Each round propagates the smallest label through every token, then lets every customer
+    adopt its label's own label (pointer jumping), so a long chain of linked customers shrinks
+    geometrically instead of by one link per round.
+    """
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     labels = checkpoint(labels, 0)
     for round_no in range(1, max_rounds + 1):
         token_label = edges.join(labels, "customer_id").groupBy("token").agg(F.min("label").alias("tl"))
         proposed = edges.join(token_label, "token").groupBy("customer_id").agg(F.min("tl").alias("tl"))
-        new = labels.join(proposed, "customer_id", "left").select(
+        stepped = labels.join(proposed, "customer_id", "left").select(
             "customer_id", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label")
         )
+        parents = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("parent_label"))
+        new = stepped.join(parents, "label", "left").select(
+            "customer_id", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
+        )
         new = checkpoint(new, round_no)
         changed = new.alias("n").join(labels.alias("o"), "customer_id").where(
             F.col("n.label") != F.col("o.label")

@@ -1,53 +1,63 @@
 """Structured Streaming: clean sheet rows as they arrive, keeping the first row per key.
 
-Each micro-batch N is handled by :class:`KeepFirstWriter` inside ``foreachBatch``:
-
-1. blank rows and null keys are skipped; every row is cleaned value by value;
-2. within the batch, the first row per key (lowest sheet row) is a candidate;
-3. a candidate whose key is already stored *in a batch before N* is rejected, as is every
-   later row of a key within the batch;
-4. accepted rows are written to partition ``batch_id=N`` of the stored table, rejected rows to
-   partition ``batch_id=N`` of the reject table, both with dynamic partition overwrite;
-5. each rollup recomputes the rows of the keys the batch touched and writes snapshot N.
-
-Batch N's output depends only on its input rows and on batches before N, so when a stopped
-query replays batch N from its checkpoint the same rows are recomputed and replace whatever a
-half-finished attempt left: each key is stored exactly once, however often the stream stops.
+The streaming query has one stateful step. Rows are cleaned value by value, then grouped by key
+with ``applyInPandasWithState``: the state store keeps, per key, the sheet row of its first
+accepted row. For each micro-batch the function streams the key's rows (in Arrow chunks, so a
+hot key is never held whole), accepts the lowest sheet row of a key never seen before and marks
+every other row as a reject. The rows travel through the stateful step as (key, sheet row, JSON
+payload), so no 64-bit id or decimal passes through pandas' number types.
+
+Each micro-batch N is then written by :class:`KeepFirstWriter` inside ``foreachBatch``: accepted
+rows to partition ``batch_id=N`` of the stored table, rejects to partition ``batch_id=N`` of the
+reject table (dynamic partition overwrite), and every rollup's snapshot N. When a stopped query
+replays batch N, the state store is restored to its version after batch N-1, so the same rows
+are produced and overwrite whatever a half-finished attempt left: each key is stored exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kartwise.operators.keys import KEY_FIRST, with_key_stats
+from kartwise.config import ensure_on_workers
 from kartwise.operators.rows import all_null
 from kartwise.plans.cleaning import typed_frame
 from kartwise.specs import ORDER_COL, DatasetSpec
 
 BATCH_COL = "batch_id"
+STATUS_COL = "status"
+PAYLOAD_COL = "_payload"
+ACCEPTED = "accepted"
+REPEATED = "repeated_in_batch"
+ALREADY_SEEN = "already_seen"
+# Rollups recompute touched keys by listing them when at most this many are touched per batch.
+MAX_LISTED_KEYS = 10_000
 
 
-def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partitions: Sequence[str] = ()) -> DataFrame:
     """A partitioned Parquet table, or an empty frame when nothing was written yet."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType(), True)])
+    extra = [T.StructField(p, T.DateType() if p.endswith(("_day", "_month")) else T.LongType(), True)
+             for p in partitions]
+    full = T.StructType(schema.fields + extra + [T.StructField(BATCH_COL, T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(path)
     except Exception:  # the folder does not exist before the first batch
         return spark.createDataFrame([], full)
 
 
-def _overwrite_partition(df: DataFrame, batch_id: int, path: str) -> None:
+def _overwrite_partition(df: DataFrame, batch_id: int, path: str, partitions: Sequence[str] = ()) -> None:
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
-        .partitionBy(BATCH_COL)
+        .partitionBy(*partitions, BATCH_COL)
         .parquet(path)
     )
 
@@ -60,49 +70,127 @@ def _null_safe_in(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: s
     return left.join(right, cond, how).select("_l.*")
 
 
+# -- the stateful step ----------------------------------------------------------------------------
+
+def _keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per key and batch: accept the lowest sheet row of an unseen key, reject the rest."""
+    seen = state.exists
+    reject = ALREADY_SEEN if seen else REPEATED
+    best = None
+    for pdf in chunks:
+        if pdf.empty:
+            continue
+        pos = int(pdf[ORDER_COL].to_numpy().argmin())
+        candidate = pdf.iloc[[pos]]
+        rest = pdf.drop(pdf.index[pos])
+        if best is None or candidate[ORDER_COL].iloc[0] < best[ORDER_COL].iloc[0]:
+            if best is not None:
+                rest = pd.concat([rest, best])
+            best = candidate
+        else:
+            rest = pd.concat([rest, candidate])
+        if len(rest):
+            yield rest.assign(**{STATUS_COL: reject})
+    if best is not None:
+        if seen:
+            yield best.assign(**{STATUS_COL: ALREADY_SEEN})
+        else:
+            state.update((int(best[ORDER_COL].iloc[0]),))
+            yield best.assign(**{STATUS_COL: ACCEPTED})
+
+
+def keep_first_rows(raw_stream: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The cleaned stream with a status per row: accepted (first row of a new key) or a reject."""
+    key = spec.key[0]
+    rows = typed_frame(raw_stream.where(~all_null(spec.data_columns) & F.col(key).isNotNull()), spec)
+    packed = rows.select(
+        key, ORDER_COL, F.to_json(F.struct(*[c for c in spec.data_columns if c != key])).alias(PAYLOAD_COL)
+    )
+    out_schema = T.StructType([
+        T.StructField(key, T.LongType()),
+        T.StructField(ORDER_COL, T.LongType()),
+        T.StructField(PAYLOAD_COL, T.StringType()),
+        T.StructField(STATUS_COL, T.StringType()),
+    ])
+    return packed.groupBy(key).applyInPandasWithState(
+        _keep_first, out_schema, "first_row long", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def unpack(batch: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Typed rows (in sheet column order) and status from the stateful step's output."""
+    key = spec.key[0]
+    payload_schema = T.StructType([f for f in spec.clean_schema.fields if f.name not in (key, ORDER_COL)])
+    return batch.select(
+        key, ORDER_COL, F.from_json(PAYLOAD_COL, payload_schema).alias("_p"), STATUS_COL
+    ).select(*[F.col(key) if c == key else F.col(f"_p.{c}") for c in spec.data_columns], ORDER_COL, STATUS_COL)
+
+
+# -- rollups ----------------------------------------------------------------------------------
+
 @dataclass
 class Rollup:
-    """A summary table kept up to date for the keys each batch touches.
+    """A summary kept up to date from each batch's accepted rows; snapshot N per batch.
 
-    ``with_keys`` adds the rollup key columns ``keys`` to stored rows (and may drop rows that
-    belong to no key); ``compute`` turns such rows into summary rows carrying the key columns.
-    Every batch writes a full snapshot: the previous snapshot's untouched keys plus the touched
-    keys recomputed from all stored rows, so late rows update their key however late they are.
+    Additive rollups (``measures`` given) merge the batch's partial sums into the previous
+    snapshot. Other rollups recompute the keys the batch touched from the stored rows of those
+    keys only (the stored table is partitioned by ``partition``, a key column of the rollup).
+    ``finish`` turns a snapshot into the reported rows.
     """
 
     name: str
     keys: list[str]
     with_keys: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
+    measures: list[str] = field(default_factory=list)
+    finish: Callable[[DataFrame], DataFrame] = field(default=lambda df: df)
+    partition: str | None = None
 
     def path(self, root: str) -> str:
         return f"{root}/rollups/{self.name}"
 
-    def update(self, spark: SparkSession, root: str, stored_upto: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-        touched = self.with_keys(new_rows).select(*self.keys).distinct()
-        relevant = _null_safe_in(self.with_keys(stored_upto), touched, self.keys, "left_semi")
-        recomputed = self.compute(relevant)
-        schema = recomputed.schema
+    def previous(self, spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
         earlier = _read_partitioned(spark, self.path(root), schema).where(F.col(BATCH_COL) < batch_id)
         last = earlier.agg(F.max(BATCH_COL)).first()[0]
-        if last is None:
-            kept = spark.createDataFrame([], schema)
+        return None if last is None else earlier.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+
+    def update(self, spark: SparkSession, root: str, stored: Callable[[list | None], DataFrame],
+               new_rows: DataFrame, batch_id: int) -> None:
+        batch_part = self.compute(self.with_keys(new_rows))
+        schema = batch_part.schema
+        prev = self.previous(spark, root, schema, batch_id)
+        if self.measures:
+            merged = batch_part if prev is None else prev.unionByName(batch_part)
+            snapshot = merged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         else:
-            previous = earlier.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
-            kept = _null_safe_in(previous, touched, self.keys, "left_anti")
-        _overwrite_partition(kept.select(*schema.fieldNames()).unionByName(recomputed), batch_id, self.path(root))
+            touched = self.with_keys(new_rows).select(*self.keys).distinct()
+            listed = (
+                self.with_keys(new_rows).select(self.partition).distinct().limit(MAX_LISTED_KEYS + 1).collect()
+            )
+            values = [r[0] for r in listed] if len(listed) <= MAX_LISTED_KEYS else None
+            relevant = _null_safe_in(self.with_keys(stored(values)), touched, self.keys, "left_semi")
+            recomputed = self.compute(relevant)
+            kept = None if prev is None else _null_safe_in(prev, touched, self.keys, "left_anti")
+            snapshot = recomputed if kept is None else kept.select(*schema.fieldNames()).unionByName(recomputed)
+        _overwrite_partition(snapshot.select(*schema.fieldNames()), batch_id, self.path(root))
 
     def read(self, spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-        """The latest snapshot."""
+        """The latest snapshot, finished."""
         df = _read_partitioned(spark, self.path(root), schema)
         last = df.agg(F.max(BATCH_COL)).first()[0]
         if last is None:
-            return df.drop(BATCH_COL)
-        return df.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL)
+            return self.finish(df.drop(BATCH_COL))
+        return self.finish(df.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL))
 
 
+# -- the batch writer -------------------------------------------------------------------------
+
 class KeepFirstWriter:
-    """The ``foreachBatch`` function of a keep-first cleaning stream (see module docstring)."""
+    """The ``foreachBatch`` function of a keep-first cleaning stream (see module docstring).
+
+    ``partition_by`` optionally names a derived column (``name``, ``function``) the stored
+    table is partitioned by, so rollups that recompute touched keys read only those partitions.
+    """
 
     def __init__(
         self,
@@ -110,12 +198,14 @@ class KeepFirstWriter:
         root: str,
         rollups: Sequence[Rollup] = (),
         stamp_created_at: bool = False,
+        partition_by: tuple[str, Callable[[DataFrame], F.Column]] | None = None,
     ):
         self.spec = spec
         self.key = spec.key[0]
         self.root = root.rstrip("/")
         self.rollups = list(rollups)
         self.stamp_created_at = stamp_created_at
+        self.partition_by = partition_by
 
     @property
     def table_path(self) -> str:
@@ -125,39 +215,48 @@ class KeepFirstWriter:
     def rejects_path(self) -> str:
         return f"{self.root}/rejects"
 
+    def _partitions(self) -> list[str]:
+        return [self.partition_by[0]] if self.partition_by else []
+
     def stored_schema(self) -> T.StructType:
         fields = list(self.spec.clean_schema.fields)
         if self.stamp_created_at:
             fields.append(T.StructField("created_at", T.TimestampType(), True))
         return T.StructType(fields)
 
-    def stored(self, spark: SparkSession) -> DataFrame:
-        return _read_partitioned(spark, self.table_path, self.stored_schema())
+    def stored(self, spark: SparkSession, partition_values: list | None = None) -> DataFrame:
+        """Stored rows (optionally only the listed partitions), without the layout columns."""
+        df = _read_partitioned(spark, self.table_path, self.stored_schema(), self._partitions())
+        if partition_values is not None and self.partition_by:
+            col = F.col(self.partition_by[0])
+            present = [v for v in partition_values if v is not None]
+            cond = col.isin(*present) if present else F.lit(False)
+            if len(present) < len(partition_values):
+                cond = cond | col.isNull()
+            df = df.where(cond)
+        return df.drop(BATCH_COL, *self._partitions())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        key = self.key
-        rows = typed_frame(batch.where(~all_null(self.spec.data_columns) & F.col(key).isNotNull()), self.spec)
-        flagged = with_key_stats(rows, key)
-        candidates = flagged.where(F.col(ORDER_COL) == F.col(KEY_FIRST)).drop("_key_first", "_key_rows")
-        later_in_batch = flagged.where(F.col(ORDER_COL) != F.col(KEY_FIRST)).drop("_key_first", "_key_rows")
-        stored = self.stored(spark)
-        seen = stored.where(F.col(BATCH_COL) < batch_id).select(key)
-        accepted = candidates.join(seen, key, "left_anti")
-        already = candidates.join(seen, key, "left_semi")
-        out = accepted.select(*self.spec.clean_schema.fieldNames())
+        rows = unpack(batch, self.spec)
+        accepted = rows.where(F.col(STATUS_COL) == ACCEPTED).drop(STATUS_COL)
+        out = accepted
         if self.stamp_created_at:
             out = out.withColumn("created_at", F.current_timestamp())
-        _overwrite_partition(out, batch_id, self.table_path)
-        rejects = later_in_batch.withColumn("reason", F.lit("repeated_in_batch")).unionByName(
-            already.withColumn("reason", F.lit("already_seen"))
+        if self.partition_by:
+            out = out.withColumn(self.partition_by[0], self.partition_by[1](out))
+        _overwrite_partition(out, batch_id, self.table_path, self._partitions())
+        _overwrite_partition(
+            rows.where(F.col(STATUS_COL) != ACCEPTED).withColumnRenamed(STATUS_COL, "reason"),
+            batch_id,
+            self.rejects_path,
         )
-        _overwrite_partition(rejects, batch_id, self.rejects_path)
         if self.rollups:
-            stored_upto = self.stored(spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-            new_rows = self.stored(spark).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+            new_rows = _read_partitioned(spark, self.table_path, self.stored_schema(), self._partitions()).where(
+                F.col(BATCH_COL) == batch_id
+            ).drop(BATCH_COL, *self._partitions())
             for rollup in self.rollups:
-                rollup.update(spark, self.root, stored_upto, new_rows, batch_id)
+                rollup.update(spark, self.root, lambda values: self.stored(spark, values), new_rows, batch_id)
 
 
 def sheet_stream(
@@ -176,9 +275,12 @@ def sheet_stream(
 def run_available(
     stream: DataFrame, writer: KeepFirstWriter, checkpoint: str, timeout_s: float | None = None
 ) -> None:
-    """Process every file available now, then stop; progress is kept in ``checkpoint``."""
+    """Process every file available now, then stop; progress and state are kept in ``checkpoint``."""
+    ensure_on_workers(stream.sparkSession)
     query = (
-        stream.writeStream.foreachBatch(writer)
+        keep_first_rows(stream, writer.spec)
+        .writeStream.foreachBatch(writer)
+        .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
