@@ -86,7 +86,9 @@ def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs bought together in at least ten baskets, with support, confidence, lift."""
-    return models.product_pair_affinity(_stored(spark, source_dir, "order_items")["order_items"])
+    run_dir = new_run_dir(spark, "pairs")
+    lines = _stored(spark, source_dir, "order_items")["order_items"]
+    return models.product_pair_affinity(lines, keep=lambda df: materialize(spark, df, f"{run_dir}/baskets"))
 
 
 def sentiment_by_category_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,7 +117,8 @@ def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame
     run_dir = new_run_dir(spark, "identity")
 
     def checkpoint(df: DataFrame, round_no: int) -> DataFrame:
-        return materialize(spark, df, f"{run_dir}/labels/round={round_no}")
+        name = "edges" if round_no < 0 else f"labels/round={round_no}"
+        return materialize(spark, df, f"{run_dir}/{name}")
 
     return identity.duplicate_customer_groups(customers, checkpoint)
 

@@ -72,8 +72,12 @@ def connected_groups(edges: DataFrame, checkpoint: Checkpoint, max_rounds: int =
 
 
 def duplicate_customer_groups(customers: DataFrame, checkpoint: Checkpoint) -> DataFrame:
-    """Customers in a group of two or more: group_id (smallest id) and group_size."""
-    labels = connected_groups(contact_tokens(customers), checkpoint)
+    """Customers in a group of two or more: group_id (smallest id) and group_size.
+
+    The edges are written once (``checkpoint`` round -1), since every round joins them twice.
+    """
+    edges = checkpoint(contact_tokens(customers), -1)
+    labels = connected_groups(edges, checkpoint)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
     return labels.join(sizes, "label", "inner").select(
         "customer_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")

@@ -6,6 +6,7 @@ All three use Spark ML, so training and scoring are distributed jobs over DataFr
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,15 +24,21 @@ from kartwise.functions import SENTIMENT_LABELS
 MIN_PAIR_BASKETS = 10
 
 
-def product_pair_affinity(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
+def product_pair_affinity(
+    lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Pairs of products bought together in at least ``min_baskets`` baskets.
 
     Frequent itemsets come from parallel FP-growth, which ships each basket to a bounded number
-    of item groups instead of forming every pair inside a basket. The pair counts are then
-    joined with the single-product basket counts for confidence and lift.
+    of item groups instead of forming every pair inside a basket. A basket holds the distinct
+    products of one order, so it is bounded by the catalogue, not by the order's line count.
+    The pair counts are then joined with the single-product basket counts for confidence and
+    lift. ``keep`` may materialise the baskets, which are read several times.
     """
-    baskets = lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
-        F.array_sort(F.collect_set("product_id")).alias("items")
+    baskets = keep(
+        lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
+            F.array_sort(F.collect_set("product_id")).alias("items")
+        )
     )
     n = baskets.count()
     if n == 0:

@@ -1,39 +1,40 @@
 """Structured Streaming: clean sheet rows as they arrive, keeping the first row per key.
 
-The streaming query has one stateful step. Rows are cleaned value by value, then grouped by key
-with ``applyInPandasWithState``: the state store keeps, per key, the sheet row of its first
-accepted row. For each micro-batch the function streams the key's rows (in Arrow chunks, so a
-hot key is never held whole), accepts the lowest sheet row of a key never seen before and marks
-every other row as a reject. The rows travel through the stateful step as (key, sheet row, JSON
-payload), so no 64-bit id or decimal passes through pandas' number types.
-
-Each micro-batch N is then written by :class:`KeepFirstWriter` inside ``foreachBatch``: accepted
-rows to partition ``batch_id=N`` of the stored table, rejects to partition ``batch_id=N`` of the
-reject table (dynamic partition overwrite), and every rollup's snapshot N. When a stopped query
-replays batch N, the state store is restored to its version after batch N-1, so the same rows
-are produced and overwrite whatever a half-finished attempt left: each key is stored exactly once.
+Each micro-batch N is handled by :class:`KeepFirstWriter` inside ``foreachBatch``:
+
+1. blank rows and null keys are skipped; every row is cleaned value by value;
+2. within the batch, the first row per key (lowest sheet row) is a candidate, found with a
+   hash aggregate joined back (a hot key is combined per partition, never gathered whole);
+3. a candidate whose key is already stored by a batch before N is rejected, as is every later
+   row of a key within the batch; the stored keys are read as one column, limited to the
+   batch's key range;
+4. accepted rows go to partition ``batch_id=N`` of the stored table, rejects to partition
+   ``batch_id=N`` of the reject table, both with dynamic partition overwrite;
+5. each rollup writes snapshot N.
+
+Batch N's output depends only on its input rows and on batches before N, so when a stopped
+query replays batch N from its checkpoint the same rows are recomputed and replace whatever a
+half-finished attempt left: each key is stored exactly once, however often the stream stops.
+Everything runs as Spark SQL in the JVM; no per-key Python is involved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kartwise.config import ensure_on_workers
+from kartwise.operators.keys import KEY_FIRST, with_key_stats
 from kartwise.operators.rows import all_null
 from kartwise.plans.cleaning import typed_frame
 from kartwise.specs import ORDER_COL, DatasetSpec
 
 BATCH_COL = "batch_id"
 STATUS_COL = "status"
-PAYLOAD_COL = "_payload"
 ACCEPTED = "accepted"
 REPEATED = "repeated_in_batch"
 ALREADY_SEEN = "already_seen"
@@ -70,62 +71,6 @@ def _null_safe_in(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: s
     return left.join(right, cond, how).select("_l.*")
 
 
-# -- the stateful step ----------------------------------------------------------------------------
-
-def _keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per key and batch: accept the lowest sheet row of an unseen key, reject the rest."""
-    seen = state.exists
-    reject = ALREADY_SEEN if seen else REPEATED
-    best = None
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        pos = int(pdf[ORDER_COL].to_numpy().argmin())
-        candidate = pdf.iloc[[pos]]
-        rest = pdf.drop(pdf.index[pos])
-        if best is None or candidate[ORDER_COL].iloc[0] < best[ORDER_COL].iloc[0]:
-            if best is not None:
-                rest = pd.concat([rest, best])
-            best = candidate
-        else:
-            rest = pd.concat([rest, candidate])
-        if len(rest):
-            yield rest.assign(**{STATUS_COL: reject})
-    if best is not None:
-        if seen:
-            yield best.assign(**{STATUS_COL: ALREADY_SEEN})
-        else:
-            state.update((int(best[ORDER_COL].iloc[0]),))
-            yield best.assign(**{STATUS_COL: ACCEPTED})
-
-
-def keep_first_rows(raw_stream: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The cleaned stream with a status per row: accepted (first row of a new key) or a reject."""
-    key = spec.key[0]
-    rows = typed_frame(raw_stream.where(~all_null(spec.data_columns) & F.col(key).isNotNull()), spec)
-    packed = rows.select(
-        key, ORDER_COL, F.to_json(F.struct(*[c for c in spec.data_columns if c != key])).alias(PAYLOAD_COL)
-    )
-    out_schema = T.StructType([
-        T.StructField(key, T.LongType()),
-        T.StructField(ORDER_COL, T.LongType()),
-        T.StructField(PAYLOAD_COL, T.StringType()),
-        T.StructField(STATUS_COL, T.StringType()),
-    ])
-    return packed.groupBy(key).applyInPandasWithState(
-        _keep_first, out_schema, "first_row long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def unpack(batch: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Typed rows (in sheet column order) and status from the stateful step's output."""
-    key = spec.key[0]
-    payload_schema = T.StructType([f for f in spec.clean_schema.fields if f.name not in (key, ORDER_COL)])
-    return batch.select(
-        key, ORDER_COL, F.from_json(PAYLOAD_COL, payload_schema).alias("_p"), STATUS_COL
-    ).select(*[F.col(key) if c == key else F.col(f"_p.{c}") for c in spec.data_columns], ORDER_COL, STATUS_COL)
-
-
 # -- rollups ----------------------------------------------------------------------------------
 
 @dataclass
@@ -207,13 +152,21 @@ class KeepFirstWriter:
         self.stamp_created_at = stamp_created_at
         self.partition_by = partition_by
 
+    # Accepted and rejected rows of a batch are written by one job into one folder partitioned
+    # by status; the stored table is its accepted partition.
     @property
-    def table_path(self) -> str:
-        return f"{self.root}/table"
+    def rows_path(self) -> str:
+        return f"{self.root}/rows"
 
     @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
+    def table_path(self) -> str:
+        return f"{self.rows_path}/{STATUS_COL}={ACCEPTED}"
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """Rejected rows with their reason (repeated_in_batch or already_seen)."""
+        schema = T.StructType(self.stored_schema().fields + [T.StructField(STATUS_COL, T.StringType(), True)])
+        df = _read_partitioned(spark, self.rows_path, schema, self._partitions())
+        return df.where(F.col(STATUS_COL) != ACCEPTED).withColumnRenamed(STATUS_COL, "reason")
 
     def _partitions(self) -> list[str]:
         return [self.partition_by[0]] if self.partition_by else []
@@ -236,21 +189,39 @@ class KeepFirstWriter:
             df = df.where(cond)
         return df.drop(BATCH_COL, *self._partitions())
 
+    def classify(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Cleaned rows of raw batch N with a status: accepted, repeated_in_batch, already_seen.
+
+        The first row per key within the batch is a candidate; it is accepted unless its key is
+        stored by an earlier batch. Stored keys are read as one column, restricted to the
+        batch's key range so Parquet statistics skip files of older keys.
+        """
+        spark = batch.sparkSession
+        key = self.key
+        rows = typed_frame(batch.where(~all_null(self.spec.data_columns) & F.col(key).isNotNull()), self.spec)
+        flagged = with_key_stats(rows, key)
+        first = F.col(ORDER_COL) == F.col(KEY_FIRST)
+        bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        seen = _read_partitioned(spark, self.table_path, self.stored_schema(), self._partitions()).where(
+            (F.col(BATCH_COL) < batch_id) & F.col(key).between(bounds["lo"], bounds["hi"])
+        ).select(key, F.lit(True).alias("_seen"))
+        marked = flagged.join(seen, key, "left")
+        status = (
+            F.when(F.col("_seen"), F.lit(ALREADY_SEEN))
+            .when(first, F.lit(ACCEPTED))
+            .otherwise(F.lit(REPEATED))
+        )
+        return marked.select(*self.spec.data_columns, ORDER_COL, status.alias(STATUS_COL))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = unpack(batch, self.spec)
-        accepted = rows.where(F.col(STATUS_COL) == ACCEPTED).drop(STATUS_COL)
-        out = accepted
+        out = self.classify(batch, batch_id)
         if self.stamp_created_at:
             out = out.withColumn("created_at", F.current_timestamp())
         if self.partition_by:
             out = out.withColumn(self.partition_by[0], self.partition_by[1](out))
-        _overwrite_partition(out, batch_id, self.table_path, self._partitions())
-        _overwrite_partition(
-            rows.where(F.col(STATUS_COL) != ACCEPTED).withColumnRenamed(STATUS_COL, "reason"),
-            batch_id,
-            self.rejects_path,
-        )
+        layout = [*self.stored_schema().fieldNames(), STATUS_COL, *self._partitions()]
+        _overwrite_partition(out.select(*layout), batch_id, self.rows_path, [STATUS_COL, *self._partitions()])
         if self.rollups:
             new_rows = _read_partitioned(spark, self.table_path, self.stored_schema(), self._partitions()).where(
                 F.col(BATCH_COL) == batch_id
@@ -275,12 +246,9 @@ def sheet_stream(
 def run_available(
     stream: DataFrame, writer: KeepFirstWriter, checkpoint: str, timeout_s: float | None = None
 ) -> None:
-    """Process every file available now, then stop; progress and state are kept in ``checkpoint``."""
-    ensure_on_workers(stream.sparkSession)
+    """Process every file available now, then stop; progress is kept in ``checkpoint``."""
     query = (
-        keep_first_rows(stream, writer.spec)
-        .writeStream.foreachBatch(writer)
-        .outputMode("append")
+        stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
