@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kartwise.config import ensure_checkpoint_dir
 from kartwise.functions import delay_minutes, mean_of, money_ratio_2dp, round_quotient_2dp, safe_ratio
 from kartwise.plans.views import delivery_performance
 
@@ -22,6 +23,12 @@ def _both_times() -> F.Column:
     return F.col("actual_delivery_time").isNotNull() & F.col("promised_delivery_time").isNotNull()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the session's checkpoint folder (lineage cut)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def month_of(col: str) -> F.Column:
     return F.trunc(F.to_date(F.col(col)), "month")
 
@@ -187,16 +194,17 @@ def top_products_per_category(product_performance: DataFrame, top: int = 5) -> D
 def customer_rfm(orders: DataFrame) -> DataFrame:
     """Per ordering customer: days since the last order, number of orders and money spent.
 
-    The reference day (the latest order day) is one scalar, computed first with a global
-    aggregate and then used as a literal.
+    Orders are aggregated once per customer and the result is checkpointed; the reference day
+    (the latest order day) is then one scalar read from that aggregate and used as a literal.
     """
     rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    reference_day = rows.agg(F.max(F.to_date("order_date"))).first()[0]
     per_customer = rows.groupBy("customer_id").agg(
         F.max(F.to_date("order_date")).alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("order_total"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("monetary"),
     )
+    per_customer = checkpointed(per_customer)
+    reference_day = per_customer.agg(F.max("last_order_date")).first()[0]
     return per_customer.select(
         "customer_id",
         "last_order_date",
@@ -258,11 +266,12 @@ def feedback_rating_vs_lateness(stored_feedback: DataFrame, orders: DataFrame) -
 def basket_size_histogram(lines: DataFrame) -> DataFrame:
     """Orders by number of distinct products in the basket, with each size's share.
 
-    The total number of baskets is one scalar from a global aggregate, used as a literal.
+    The histogram (one row per basket size) is computed once and checkpointed; the total number
+    of baskets is the sum of its counts, used as a literal.
     """
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
-    hist = sizes.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"))
-    total = sizes.count()
+    hist = checkpointed(sizes.groupBy("lines").agg(F.count(F.lit(1)).alias("orders")))
+    total = hist.agg(F.sum("orders")).first()[0] or 0
     return hist.select(
         F.col("lines").cast("bigint"),
         F.col("orders").cast("bigint"),

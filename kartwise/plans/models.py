@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kartwise.config import ensure_checkpoint_dir
 from kartwise.functions import SENTIMENT_LABELS
 
 # -- product pairs ----------------------------------------------------------------------------
@@ -137,11 +138,13 @@ def forecast_daily_sales(daily_sales: DataFrame, horizon: int = FORECAST_DAYS) -
     daily history (one row per day). Returns forecast_date, predicted_orders, predicted_sales.
     """
     spark = daily_sales.sparkSession
+    ensure_checkpoint_dir(spark)
+    # One row per day: computed once and checkpointed, since bounds and both fits read it.
     history = daily_sales.where(F.col("order_date").isNotNull()).select(
         "order_date",
         F.col("total_orders").cast("double").alias("orders"),
         F.coalesce(F.col("total_sales"), F.lit(0)).cast("double").alias("sales"),
-    )
+    ).checkpoint(eager=True)
     bounds = history.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "forecast_date date, predicted_orders double, predicted_sales double")
