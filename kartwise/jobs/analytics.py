@@ -91,6 +91,17 @@ def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.product_pair_affinity(lines, keep=lambda df: materialize(spark, df, f"{run_dir}/baskets"))
 
 
+def delivery_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, order value and share of the day per order day and delivery status."""
+    return A.delivery_status_daily(_stored(spark, source_dir, "orders")["orders"])
+
+
+def segment_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordering customers, orders, revenue and mean order value per customer segment and month."""
+    t = _stored(spark, source_dir, "customers", "orders")
+    return A.segment_revenue_monthly(t["customers"], t["orders"])
+
+
 def sentiment_by_category_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sentiment counts per feedback category, with the negative share."""
     return A.sentiment_by_category_monthly(_stored(spark, source_dir, "feedback")["feedback"])

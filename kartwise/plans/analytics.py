@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartwise.config import ensure_checkpoint_dir
-from kartwise.functions import delay_minutes, mean_of, money_ratio_2dp, round_quotient_2dp, safe_ratio
+from kartwise.functions import (
+    capitalize_first,
+    delay_minutes,
+    mean_of,
+    money_ratio_2dp,
+    round_quotient_2dp,
+    safe_ratio,
+)
 from kartwise.plans.views import delivery_performance
 
 def _late() -> F.Column:
@@ -279,6 +286,53 @@ def basket_size_histogram(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_status_daily(orders: DataFrame) -> DataFrame:
+    """Per order day and delivery status: orders, their value and the status's share of the day.
+
+    Statuses are compared case-insensitively and reported with a capital first letter
+    (``dELIVERED`` and ``Delivered`` are one status); a missing status is its own group.
+    """
+    rows = orders.where(F.col("order_date").isNotNull())
+    per_status = rows.groupBy(
+        F.to_date("order_date").alias("order_date"), capitalize_first(F.lower("delivery_status")).alias("delivery_status")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").cast("decimal(28,2)").alias("order_value"))
+    per_day = per_status.groupBy("order_date").agg(F.sum("orders").alias("_day_orders"))
+    return per_status.join(per_day, "order_date").select(
+        "order_date", "delivery_status", "orders", "order_value",
+        (F.col("orders") / F.col("_day_orders")).alias("share_of_day"),
+    )
+
+
+def segment_revenue_monthly(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer segment and order month: ordering customers, orders, revenue, mean order value.
+
+    Segments are compared case-insensitively and reported with a capital first letter. Orders
+    count when their customer is a cleaned customer; orders are first reduced to one row per
+    customer and month, so the join with customers meets one row per customer and month.
+    """
+    per_customer_month = (
+        orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_of("order_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("order_total").alias("s"),
+            F.count("order_total").alias("k"),
+        )
+    )
+    segments = customers.select("customer_id", capitalize_first(F.lower("customer_segment")).alias("segment"))
+    joined = per_customer_month.join(segments, "customer_id", "inner")
+    grouped = joined.groupBy("segment", "month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("n").alias("orders"),
+        F.sum("s").cast("decimal(28,2)").alias("revenue"),
+        F.sum("k").alias("_k"),
+    )
+    return grouped.select(
+        "segment", "month", "customers", F.col("orders").cast("bigint"), "revenue",
+        mean_of("revenue", "_k").alias("average_order_value"),
+    )
+
+
 def sentiment_by_category_monthly(feedback: DataFrame) -> DataFrame:
     """Monthly positive, negative, neutral and other feedback per category, with negative share."""
     rows = feedback.where(F.col("feedback_date").isNotNull())
