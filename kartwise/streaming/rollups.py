@@ -13,8 +13,13 @@ ORDER_MONTH = ("sale_month", lambda df: F.trunc(F.to_date(F.col("order_date")),
 
 
 def hour_start(col: str) -> F.Column:
-    """Start of the one-hour window [start, start + 1 hour) holding a zone-less timestamp."""
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    """Start of the one-hour window [start, start + 1 hour) holding a zone-less timestamp.
+
+    Built from the wall-clock fields, so no session time zone (or its daylight-saving gaps)
+    is involved.
+    """
+    c = F.col(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def _sales_keys(df: DataFrame) -> DataFrame:

@@ -107,6 +107,27 @@ def test_ratio_rounds_from_the_exact_quotient(spark):
     assert got == [1.01, None, None, -0.33, 1.4]
 
 
+def test_wall_clock_times_ignore_the_session_time_zone(spark):
+    from kartwise.sinks.store import format_datetimes_as_text
+    from kartwise.streaming.rollups import hour_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:00-03:00 is skipped on 2024-03-10
+    try:
+        df = spark.createDataFrame([("2024-03-10 01:30:00", "2024-03-10 02:30:00")], "a string, b string")
+        parsed = df.select(time_text("a").alias("a"), time_text("b").alias("b"))
+        row = parsed.select(
+            "b", hour_start("b").alias("h"), delay_minutes("b", "a").alias("d")
+        ).first()
+        assert row.b == dt.datetime(2024, 3, 10, 2, 30)
+        assert row.h == dt.datetime(2024, 3, 10, 2, 0)
+        assert row.d == 60.0
+        text = format_datetimes_as_text(parsed, ["a", "b"]).first()
+        assert (text.a, text.b) == ("2024-03-10 01:30:00", "2024-03-10 02:30:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_delay_minutes(spark):
     base = dt.datetime(2024, 1, 1, 12, 0, 0)
     rows = [(base, base + dt.timedelta(seconds=100)), (base, base), (base, base - dt.timedelta(seconds=90)),
