@@ -31,9 +31,20 @@ def money_ratio_2dp(num: Column | str, den: Column | str) -> Column:
     return round_quotient_2dp(_c(num) * 100, _c(den) * 100)
 
 
+def _micros_of_day(c: Column) -> Column:
+    seconds = (F.hour(c) * 3600 + F.minute(c) * 60).cast("decimal(20,6)") + F.date_part(F.lit("SECOND"), c)
+    return (seconds * 1_000_000).cast("long")
+
+
 def delay_micros(later: Column | str, earlier: Column | str) -> Column:
-    """Signed microseconds from ``earlier`` to ``later``; null if either is null."""
-    return F.timestamp_diff("MICROSECOND", _c(earlier), _c(later))
+    """Signed microseconds from ``earlier`` to ``later`` on the wall clock; null if either is null.
+
+    Computed from calendar days and time-of-day fields, so zone-less timestamps are never
+    routed through the session time zone (whose daylight-saving gaps would change the result).
+    """
+    a, b = _c(earlier), _c(later)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * 86_400_000_000 + _micros_of_day(b) - _micros_of_day(a)
 
 
 def delay_minutes(later: Column | str, earlier: Column | str) -> Column:
