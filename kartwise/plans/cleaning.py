@@ -21,16 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartwise.functions import (
-    date_text,
-    money,
-    normalize_sentiment,
-    number_double,
-    time_text,
-    title_case,
-    trim_ws,
-    whole_number,
-)
+from kartwise.functions import title_case, trim_ws
 from kartwise.functions.parse import (
     date_of_trimmed,
     money_of_exact,
@@ -71,34 +62,6 @@ def _identity(df: DataFrame) -> DataFrame:
     return df
 
 
-def typed_column(column: str, kind: str) -> Column:
-    """The cleaning expression for one column kind, from the raw cell."""
-    if kind == "id":
-        return F.col(column)
-    if kind == "text":
-        return trim_ws(column)
-    if kind == "city":
-        return title_case(trim_ws(column))
-    if kind == "sentiment":
-        return normalize_sentiment(column)
-    if kind == "whole":
-        return whole_number(column)
-    if kind == "money":
-        return money(column)
-    if kind == "number":
-        return number_double(column)
-    if kind == "time":
-        return time_text(column)
-    if kind == "date":
-        return date_text(column)
-    raise ValueError(f"unknown column kind {kind}")
-
-
-def typed_row(spec: DatasetSpec) -> list[Column]:
-    """All data columns cleaned and typed, then the sheet-order column, as one projection."""
-    return [typed_column(c, k).alias(c) for c, k in spec.columns] + [F.col(ORDER_COL)]
-
-
 def _from_trimmed(column: str, kind: str) -> Column:
     c = F.col(column)
     if kind in ("id", "text"):
