@@ -38,7 +38,8 @@ STATUS_COL = "status"
 ACCEPTED = "accepted"
 REPEATED = "repeated_in_batch"
 ALREADY_SEEN = "already_seen"
-# Rollups recompute touched keys by listing them when at most this many are touched per batch.
+# Recomputing rollups read the touched stored partitions by listing them when a batch touches at
+# most this many; beyond that the whole stored table is joined with the touched keys.
 MAX_LISTED_KEYS = 10_000
 
 
@@ -78,9 +79,9 @@ class Rollup:
     """A summary kept up to date from each batch's accepted rows; snapshot N per batch.
 
     Additive rollups (``measures`` given) merge the batch's partial sums into the previous
-    snapshot. Other rollups recompute the keys the batch touched from the stored rows of those
-    keys only (the stored table is partitioned by ``partition``, a key column of the rollup).
-    ``finish`` turns a snapshot into the reported rows.
+    snapshot. Other rollups recompute the keys the batch touched from stored rows, reading only
+    the stored partitions the batch touched (``partition`` names the stored table's partition
+    column, which ``with_keys`` also adds). ``finish`` turns a snapshot into the reported rows.
     """
 
     name: str
