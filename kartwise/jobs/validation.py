@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kartwise.operators.rules import RULE_DATASET_ORDER, violation_counts
 from kartwise.plans.stored import cleaned_tables
-from kartwise.plans.validation import delivery_features, rule_violation_counts as counts_of, validation_report
+from kartwise.plans.validation import delivery_features, validate, validation_report
 from kartwise.sources.raw import SheetSet
-from kartwise.specs import CLEAN_ORDER
 
 
 def _cleaned(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -49,8 +51,21 @@ def validate_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rule_violation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations per dataset and rule, all fifteen rules."""
-    return counts_of(_cleaned(spark, source_dir, *CLEAN_ORDER))
+    """Violations per dataset and rule, all fifteen rules.
+
+    Each dataset's counts are one small aggregate job; the six jobs are planned and run side by
+    side from driver threads, and their fifteen count rows are returned as one table.
+    """
+    sheets = SheetSet(spark, source_dir)
+
+    def counts(name: str) -> list[tuple]:
+        cleaned = cleaned_tables(sheets, [name])[name]
+        return [tuple(r) for r in violation_counts(validate(name, cleaned), name).collect()]
+
+    with ThreadPoolExecutor(max_workers=len(RULE_DATASET_ORDER)) as pool:
+        parts = list(pool.map(counts, RULE_DATASET_ORDER))
+    rows = [row for part in parts for row in part]
+    return spark.createDataFrame(rows, "dataset string, rule string, violations bigint")
 
 
 def order_delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
