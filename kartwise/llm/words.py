@@ -20,6 +20,9 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# White space, and also every ASCII character that is neither letter nor digit.
+SPACE_ONLY = _SPACE
+MARKS_TOO = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -83,9 +86,11 @@ class Words:
         return len(self.bounds) - 1
 
 
-def batch_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def batch_words(column: pa.Array, lower: bool = False, between: np.ndarray = SPACE_ONLY) -> Iterator[Words]:
     """Hash every word of a text column, a bounded number of bytes at a time.
 
+    ``between`` says for each byte value whether it separates words.
+
     ``starts`` and ``ends`` count from the beginning of the row's text; ``lower`` folds A-Z.
     """
     data, offsets = text_buffers(column)
@@ -94,7 +99,7 @@ def batch_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         raw = data[base : base + edges[-1]]
         if lower:
             raw = _LOWER[raw]
-        inside = ~_SPACE[raw]
+        inside = ~between[raw]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         cuts = edges[:-1][edges[:-1] < len(raw)]
