@@ -22,7 +22,7 @@ from kartwise.llm.words import mix, powers, row_chunks, text_buffers
 
 LENGTH, TRIGGER = 200, 32
 # Phrases compared at once, in bytes; a trigger's phrases stay together.
-COMPARED_BYTES = 1 << 22
+COMPARED_BYTES = 1 << 19
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -40,7 +40,7 @@ class Rolling:
     @classmethod
     def _powers(cls, name: str, base: int, n: int) -> np.ndarray:
         if len(cls._tables.get(name, ())) < n:
-            cls._tables[name] = powers(base, max(n, 1 << 22))
+            cls._tables[name] = powers(base, max(n, 1 << 20))
         return cls._tables[name][:n]
 
     def every(self, size: int) -> np.ndarray:
@@ -102,19 +102,25 @@ def _cut(length: int, placed: bool):
 
 
 def _open_phrases(length: int):
-    """Texts with their recurring phrases to the bytes of those with differing contexts."""
+    """Texts with their recurring phrases to the bytes of those with differing contexts.
+
+    A phrase that a batch holds often becomes one row with all its places.
+    """
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {"trigger": [], "copies": [], "digest": [], "start": [], "bytes": []}
-            for digest, text, copies, found in zip(*(batch[c].to_pylist() for c in ("digest", "text", "copies", "phrases"))):
+            found: dict[tuple[int, bytes], list] = {}
+            for i in range(batch.num_rows):
+                digest, text, copies, own = (batch[c][i].as_py() for c in ("digest", "text", "copies", "phrases"))
                 raw = text.encode()
-                for p in found:
-                    if p["differs"]:
-                        for column, value in zip(rows.values(), (p["trigger"], copies, digest, p["start"], raw[p["start"] : p["start"] + p["count"] + length - 1])):
-                            column.append(value)
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), types)], list(rows))
+                for p in own:
+                    phrase = found.setdefault((p["trigger"], raw[p["start"] : p["start"] + p["count"] + length - 1]), [0, [], []])
+                    phrase[0] += copies
+                    phrase[1].append(digest)
+                    phrase[2].append(p["start"])
+            columns = [[k[0] for k in found], [k[1] for k in found], *([v[i] for v in found.values()] for i in range(3))]
+            types = (pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["trigger", "bytes", "copies", "digests", "starts"])
 
     return opened
 
@@ -141,20 +147,23 @@ def repeated_windows(parts: list[bytes], copies: np.ndarray, length: int) -> lis
 def _compared(length: int):
     """Phrases sorted by trigger to repeated runs in their texts."""
 
-    def settle(rows: list[tuple]) -> pa.RecordBatch:
-        runs = repeated_windows([r[4] for r in rows], np.array([r[1] for r in rows]), length)
-        found = [(r[2], r[3] + a, r[3] + b) for r, own in zip(rows, runs) for a, b in own]
+    def settle(held: dict[bytes, list]) -> pa.RecordBatch:
+        runs = repeated_windows(list(held), np.array([p[0] for p in held.values()]), length)
+        found = [(d, s + a, s + b) for p, own in zip(held.values(), runs) for a, b in own for digests, starts in p[1] for d, s in zip(digests, starts)]
         return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.binary(), pa.int32(), pa.int32()))], ["digest", "begin", "end"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, last = {}, 0, None
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("trigger", "copies", "digest", "start", "bytes"))):
-                if size >= COMPARED_BYTES and row[0] != held[-1][0]:
+            for trigger, raw, copies, digests, starts in zip(*(batch[c].to_pylist() for c in ("trigger", "bytes", "copies", "digests", "starts"))):
+                if size >= COMPARED_BYTES and trigger != last:
                     yield settle(held)
-                    held, size = [], 0
-                held.append(row)
-                size += len(row[4])
+                    held, size = {}, 0
+                last = trigger
+                phrase = held.setdefault(raw, [0, []])
+                phrase[0] += copies
+                phrase[1].append((digests, starts))
+                size += len(raw)
         if held:
             yield settle(held)
 
@@ -211,7 +220,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = written(texts.join(placed, "digest"), "texts")
 
     compared = texts.select("digest", "text", "copies", F.filter("phrases", lambda p: p.differs).alias("phrases")).where(F.size("phrases") > 0)
-    compared = compared.mapInArrow(_open_phrases(length), "trigger bigint, copies bigint, digest binary, start int, bytes binary")
+    compared = compared.mapInArrow(_open_phrases(length), "trigger bigint, bytes binary, copies bigint, digests array<binary>, starts array<int>")
     compared = compared.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(_compared(length), "digest binary, begin int, end int")
     runs = compared.groupBy("digest").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
     cut = texts.join(runs, "digest", "left").select("digest", "text", "phrases", "runs").mapInArrow(_without(length), "digest binary, kept binary, n_spans bigint")
