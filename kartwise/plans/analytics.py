@@ -17,7 +17,6 @@ from kartwise.functions import (
     delay_minutes,
     mean_of,
     money_ratio_2dp,
-    round_quotient_2dp,
     safe_ratio,
 )
 from kartwise.plans.views import delivery_performance
@@ -73,7 +72,7 @@ def customer_totals_check(customers: DataFrame, orders: DataFrame) -> DataFrame:
         per_customer, "customer_id", "left"
     )
     actual_orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")
-    actual_avg = round_quotient_2dp(F.col("_sum") * 100, F.col("_n")).cast("decimal(18,2)")
+    actual_avg = money_ratio_2dp("_sum", "_n").cast("decimal(18,2)")
     return joined.select(
         "customer_id",
         F.col("total_orders").alias("stored_total_orders"),

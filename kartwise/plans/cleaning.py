@@ -164,7 +164,7 @@ class CleanResult:
         parts = [
             self._metrics(raw_stats, [("rows_in", None), ("empty_rows", None)]),
         ]
-        stage_aggs = [(F.sum(COPIES) - F.count(F.lit(1))).alias("duplicate_rows")]
+        stage_aggs = [(F.coalesce(F.sum(COPIES), F.lit(0)) - F.count(F.lit(1))).alias("duplicate_rows")]
         stage_metrics: list[tuple[str, str | None]] = [("duplicate_rows", None)]
         if self.key:
             k = self.key

@@ -10,6 +10,7 @@ customers costs one row per customer, and each round's labels are written out to
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def contact_tokens(customers: DataFrame) -> DataFrame:
     return emails.unionByName(phone_tokens).distinct()
 
 
-def connected_groups(edges: DataFrame, checkpoint: Checkpoint, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame, checkpoint: Checkpoint) -> DataFrame:
     """(customer_id, label) where label is the smallest customer_id of its component.
 
     Each round propagates the smallest label through every token, then lets every customer
@@ -51,7 +52,7 @@ def connected_groups(edges: DataFrame, checkpoint: Checkpoint, max_rounds: int =
     """
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     labels = checkpoint(labels, 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         token_label = edges.join(labels, "customer_id").groupBy("token").agg(F.min("label").alias("tl"))
         proposed = edges.join(token_label, "token").groupBy("customer_id").agg(F.min("tl").alias("tl"))
         stepped = labels.join(proposed, "customer_id", "left").select(
@@ -68,7 +69,6 @@ def connected_groups(edges: DataFrame, checkpoint: Checkpoint, max_rounds: int =
         labels = new
         if not changed.head(1):
             return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
 
 
 def duplicate_customer_groups(customers: DataFrame, checkpoint: Checkpoint) -> DataFrame:

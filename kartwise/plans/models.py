@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,28 +29,19 @@ def product_pair_affinity(
 ) -> DataFrame:
     """Pairs of products bought together in at least ``min_baskets`` baskets.
 
-    Frequent itemsets come from parallel FP-growth, which ships each basket to a bounded number
-    of item groups instead of forming every pair inside a basket. A basket holds the distinct
-    products of one order, so it is bounded by the catalogue, not by the order's line count.
-    The pair counts are then joined with the single-product basket counts for confidence and
-    lift. ``keep`` may materialise the baskets, which are read several times.
+    Only products found in that many baskets are paired, so the work follows the size of the baskets. ``keep`` may
+    materialise the baskets' products, which are read several times.
     """
-    baskets = keep(
-        lines.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(
-            F.array_sort(F.collect_set("product_id")).alias("items")
-        )
-    )
-    n = baskets.count()
+    items = keep(lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
+    n = items.select("order_id").distinct().count()
     if n == 0:
         return _empty_pairs(lines)
-    # FP-growth keeps itemsets with count >= ceil(minSupport * n); half a basket of slack keeps
-    # the threshold at exactly ``min_baskets`` despite floating-point rounding.
-    model = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n, minConfidence=1.0).fit(baskets)
-    freq = model.freqItemsets
-    singles = freq.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq"))
-    pairs = freq.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("together")
-    ).where(F.col("together") >= min_baskets)
+    singles = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_baskets)
+    usual = items.join(singles, "product_id", "left_semi")
+    first = usual.select("order_id", F.col("product_id").alias("product_a"))
+    second = usual.select("order_id", F.col("product_id").alias("product_b"))
+    together = first.join(second, "order_id").where(F.col("product_a") < F.col("product_b"))
+    pairs = together.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_baskets)
     a = singles.select(F.col("product_id").alias("product_a"), F.col("freq").alias("na"))
     b = singles.select(F.col("product_id").alias("product_b"), F.col("freq").alias("nb"))
     joined = pairs.join(a, "product_a").join(b, "product_b")

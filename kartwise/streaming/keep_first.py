@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +51,10 @@ def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, part
     full = T.StructType(schema.fields + extra + [T.StructField(BATCH_COL, T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception:  # the folder does not exist before the first batch
-        return spark.createDataFrame([], full)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)  # the folder does not exist before the first batch
 
 
 def _overwrite_partition(df: DataFrame, batch_id: int, path: str, partitions: Sequence[str] = ()) -> None:
@@ -236,12 +239,13 @@ def sheet_stream(
 ) -> DataFrame:
     """The raw sheet files under ``source_dir`` as a stream, read with the declared schema.
 
-    Files named like the sheet (``raw_orders*.parquet``) are picked up in arrival order.
+    Files named like the sheet (``raw_orders*.parquet``), and part files of folders named so, are picked
+    up in arrival order.
     """
-    reader = spark.readStream.schema(spec.raw_schema).option("pathGlobFilter", f"{spec.sheet}*.parquet")
+    reader = spark.readStream.schema(spec.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{spec.sheet}*.parquet")
 
 
 def run_available(
