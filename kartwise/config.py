@@ -1,4 +1,4 @@
-"""Session-level settings the jobs rely on: where to write, and how large a broadcast may be."""
+"""Session-level settings the jobs rely on: where to write, and how Python workers find the package."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Upper bound, in rows, for a key set that a join may broadcast. Key sets are single bigint
-# columns, so this is about 80 MB of keys before hash-table overhead.
-BROADCAST_KEY_ROWS = int(os.environ.get("KARTWISE_BROADCAST_KEY_ROWS", "5000000"))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 

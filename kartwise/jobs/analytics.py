@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kartwise.config import new_run_dir
 from kartwise.plans import analytics as A
 from kartwise.plans import approx, identity, models
+from kartwise.plans.cleaning import parent_key_sets
 from kartwise.plans.stored import stored_tables
 from kartwise.plans.views import product_performance, sales_summary
 from kartwise.sinks.files import materialize
 from kartwise.sources.raw import SheetSet
+from kartwise.specs import DATASETS
 
 
 def _stored(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -53,13 +55,13 @@ def campaign_roas_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders, units and line revenue per product category."""
-    t = _stored(spark, source_dir, "order_items", "orders", "products")
+    t = stored_tables(SheetSet(spark, source_dir), ["order_items", "orders", "products"], checked=[])
     return A.category_revenue_monthly(t["order_items"], t["orders"], t["products"])
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category, the five products with the highest line revenue."""
-    t = _stored(spark, source_dir, "products", "order_items")
+    t = stored_tables(SheetSet(spark, source_dir), ["products", "order_items"], checked=["order_id"])
     return A.top_products_per_category(product_performance(t["products"], t["order_items"]))
 
 
@@ -119,7 +121,15 @@ def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products by units."""
-    return approx.top_products_by_units(_stored(spark, source_dir, "order_items")["order_items"])
+    sheets = SheetSet(spark, source_dir)
+    lines = stored_tables(sheets, ["order_items"], checked=["order_id"])["order_items"]
+    return approx.top_products_by_units(lines, parent_key_sets(sheets, DATASETS["order_items"])["product_id"].keys)
+
+
+def stock_cover_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, how long its stock levels last at recent sales, and whether a full stock would spoil."""
+    t = stored_tables(SheetSet(spark, source_dir), ["products", "orders", "order_items"], checked=[])
+    return A.stock_cover_check(t["products"], t["orders"], t["order_items"])
 
 
 def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartwise.config import new_run_dir
 from kartwise.functions import number_double, time_text, whole_number
 from kartwise.operators import dedup, keys, profile, rows
 from kartwise.plans.cleaning import CleanResult, clean_dataset, parent_key_sets
 from kartwise.plans.stored import cleaned_tables
-from kartwise.sinks.store import conform_to_stored, format_datetimes_as_text, round_integers_for_store
-from kartwise.sources.raw import SheetSet, read_sheet
+from kartwise.sinks.store import TableStore, conform_to_stored, format_datetimes_as_text, round_integers_for_store
+from kartwise.sources.raw import SheetSet, read_sheet, sheet_path
 from kartwise.specs import CLEAN_ORDER, DATASETS, ORDER_COL
 
 SHEET_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id",
@@ -123,8 +124,9 @@ def profile_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw sheet's header names and their cleaned form; fails if two names collide."""
     out = []
-    for table, df in _sheets_by_table(spark, source_dir).items():
-        for original, cleaned in zip(df.columns, rows.clean_column_names(df.columns)):
+    for table in (DATASETS[n].sheet for n in CLEAN_ORDER):
+        header = spark.read.parquet(sheet_path(source_dir, table)).columns
+        for original, cleaned in zip(header, rows.clean_column_names(header)):
             out.append((table, original, cleaned))
     return spark.createDataFrame(out, "table_name string, column_name string, clean_name string")
 
@@ -198,7 +200,9 @@ def load_round_integers(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned customers reduced to the stored table's columns, in input order."""
     customers = cleaned_tables(SheetSet(spark, source_dir), ["customers"])["customers"]
-    return conform_to_stored(customers, DATASETS["customers"].stored_columns)
+    store = TableStore(spark, f"{new_run_dir(spark, 'conform')}/tables")
+    store.create_tables(["customers"])
+    return conform_to_stored(customers, store.columns("customers"))
 
 
 def load_format_datetimes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from kartwise.operators.rules import RULE_DATASET_ORDER, violation_counts
-from kartwise.plans.stored import cleaned_tables
-from kartwise.plans.validation import delivery_features, validate, validation_report
+from kartwise.plans.stored import cleaned_tables, validated_table
+from kartwise.plans.validation import delivery_features, validation_report
 from kartwise.sources.raw import SheetSet
 
 
@@ -17,7 +17,7 @@ def _cleaned(spark: SparkSession, source_dir: str, *names: str) -> dict[str, Dat
 
 
 def _report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return validation_report(name, _cleaned(spark, source_dir, name)[name])
+    return validation_report(name, validated_table(SheetSet(spark, source_dir), name))
 
 
 def validate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,8 +59,7 @@ def rule_violation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     sheets = SheetSet(spark, source_dir)
 
     def counts(name: str) -> list[tuple]:
-        cleaned = cleaned_tables(sheets, [name])[name]
-        return [tuple(r) for r in violation_counts(validate(name, cleaned), name).collect()]
+        return [tuple(r) for r in violation_counts(validated_table(sheets, name), name).collect()]
 
     with ThreadPoolExecutor(max_workers=len(RULE_DATASET_ORDER)) as pool:
         parts = list(pool.map(counts, RULE_DATASET_ORDER))

@@ -2,9 +2,8 @@
 
 Key statistics are computed with a hash aggregate (map-side combine) and joined back, never with
 an unbounded window. Null keys are split off before any join so they cannot pile into one
-shuffle partition. A parent key set is broadcast only when its row count is known and below
-:data:`kartwise.config.BROADCAST_KEY_ROWS`; otherwise the join is left to a shuffle join, which
-adaptive execution may still turn into a broadcast from measured sizes.
+shuffle partition. Whether a parent key set is broadcast is left to adaptive execution, which
+measures its size.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kartwise.config import BROADCAST_KEY_ROWS
 from kartwise.specs import ORDER_COL
 
 KEY_FIRST = "_key_first"
@@ -25,29 +23,14 @@ ORPHAN_COLUMN = "_orphan_column"
 
 @dataclass
 class KeySet:
-    """Distinct non-null values of a parent key, with their count when it is known."""
+    """Distinct non-null values of a parent key."""
 
     keys: DataFrame  # one column, unique values
-    rows: int | None = None
 
-    def renamed(self, column: str) -> DataFrame:
+    def for_join(self, column: str) -> DataFrame:
         only = self.keys.columns[0]
         return self.keys.select(F.col(only).alias(column))
 
-    def for_join(self, column: str) -> DataFrame:
-        keys = self.renamed(column)
-        if self.rows is not None and self.rows <= BROADCAST_KEY_ROWS:
-            return F.broadcast(keys)
-        return keys
-
-
-def key_set(df: DataFrame, key: str, known_unique: bool = False, rows: int | None = None) -> KeySet:
-    """The distinct non-null values of ``key`` in ``df``."""
-    keys = df.select(key).where(F.col(key).isNotNull())
-    if not known_unique:
-        keys = keys.distinct()
-    return KeySet(keys, rows)
-
 
 def with_key_stats(df: DataFrame, key: str, order_col: str = ORDER_COL) -> DataFrame:
     """Add the first sheet row and the row count of each row's key (null for null keys)."""

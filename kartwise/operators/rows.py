@@ -54,11 +54,6 @@ def clean_column_names(names: Sequence[str]) -> list[str]:
     return cleaned
 
 
-def rename_clean(df: DataFrame) -> DataFrame:
-    """Apply :func:`clean_column_names` to a DataFrame's header."""
-    return df.toDF(*clean_column_names(df.columns))
-
-
 def trim_text(df: DataFrame) -> DataFrame:
     """Trim Unicode white space from every string column in a single projection."""
     return df.select(

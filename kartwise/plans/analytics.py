@@ -197,6 +197,26 @@ def top_products_per_category(product_performance: DataFrame, top: int = 5) -> D
     return ranked.select("category", F.col("rank").cast("int"), "product_id", "product_name", "revenue")
 
 
+def stock_cover_check(products: DataFrame, orders: DataFrame, lines: DataFrame, days: int = 28) -> DataFrame:
+    """Each product's units sold in the last ``days`` order days, and how many days its stock levels last at that rate.
+
+    A full stock is at risk when it would outlast the shelf life; null levels and shelf lives are no risk.
+    """
+    dated = checkpointed(orders.where(F.col("order_date").isNotNull()).select("order_id", F.to_date("order_date").alias("day")))
+    last = dated.agg(F.max("day")).first()[0]
+    recent = dated.where(F.col("day") > F.date_sub(F.lit(last).cast("date"), days))
+    sold = lines.join(recent, "order_id").groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    rows = products.select("product_id", "min_stock_level", "max_stock_level", "shelf_life_days").join(sold, "product_id", "left")
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    exact = lambda c: c.cast("decimal(19,0)")
+    cover = lambda level: F.when(units > 0, F.col(level).cast("double") * days / units)
+    spoils = exact(F.col("max_stock_level")) * days > exact(units) * exact(F.col("shelf_life_days"))
+    return rows.select(
+        "product_id", units.alias("units_28d"), cover("min_stock_level").alias("min_cover_days"),
+        cover("max_stock_level").alias("max_cover_days"), F.coalesce(spoils, F.lit(False)).alias("spoilage_risk"),
+    )
+
+
 def customer_rfm(orders: DataFrame) -> DataFrame:
     """Per ordering customer: days since the last order, number of orders and money spent.
 

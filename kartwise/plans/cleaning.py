@@ -15,7 +15,7 @@ so a job materialises it once (``stage_hook``) instead of recomputing it per out
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -289,16 +289,21 @@ def clean_lazy(sheets: Mapping[str, DataFrame], name: str) -> DataFrame:
     return clean_rows(sheets[name], spec, parent_key_sets(sheets, spec))
 
 
-def first_line_per_pair_rows(sheets: Mapping[str, DataFrame]) -> DataFrame:
+def first_line_per_pair_rows(
+    sheets: Mapping[str, DataFrame], checked: Iterable[str] = ("order_id", "product_id")
+) -> DataFrame:
     """Stored order lines (first cleaned line per order and product) by the shortest plan.
 
     The first raw line of an (order_id, product_id) pair is the first of its copies, and the
     foreign-key test depends on the pair alone, so taking the first line per pair straight from
     the sheet and then checking the keys gives the same rows as cleaning first.
+
+    ``checked`` names the keys to check. A caller that joins the parent later leaves its key out,
+    so the lines of a product that sells very often aren't gathered by product.
     """
     spec = DATASETS["order_items"]
     cols = spec.data_columns
     nonblank = sheets["order_items"].where(~all_null(cols)).select(*cols, ORDER_COL)
     firsts = typed_frame(first_per_key(nonblank, ["order_id", "product_id"]), spec)
-    checks = list(parent_key_sets(sheets, spec).items())
+    checks = [(c, keys) for c, keys in parent_key_sets(sheets, spec).items() if c in checked]
     return keep_valid(firsts, checks).select(*cols, ORDER_COL)

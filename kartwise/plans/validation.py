@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kartwise.functions import delay_minutes
 from kartwise.operators.dedup import first_per_key
-from kartwise.operators.rules import RULE_DATASET_ORDER, add_rule_flags, violation_counts
+from kartwise.operators.rules import add_rule_flags
 from kartwise.specs import ORDER_COL
 
 
@@ -53,15 +51,6 @@ VALIDATE_COLUMNS = {
 }
 
 
-def validation_report(dataset: str, cleaned: DataFrame) -> DataFrame:
+def validation_report(dataset: str, validated: DataFrame) -> DataFrame:
     """Key, sheet row and flags (plus delay features or line values) of each validated row."""
-    return validate(dataset, cleaned).select(*VALIDATE_COLUMNS[dataset])
-
-
-def rule_violation_counts(cleaned: Mapping[str, DataFrame]) -> DataFrame:
-    """Fifteen rows: violations per dataset and rule, counted independently."""
-    parts = [violation_counts(validate(d, cleaned[d]), d) for d in RULE_DATASET_ORDER]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return validated.select(*VALIDATE_COLUMNS[dataset])

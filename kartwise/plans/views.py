@@ -196,19 +196,10 @@ def register_views(spark: SparkSession, stored: Mapping[str, DataFrame]) -> Data
 
     Returns one row per view and output column with its 1-based position.
     """
-    for name, df in stored.items():
-        df.createOrReplaceTempView(name)
-    tables = {name: spark.table(name) for name in stored}
-    views = build_views(tables)
-    for name in VIEW_NAMES:
-        if name == "vw_business_summary":
-            continue
-        spark.catalog.dropTempView(name)
+    views = build_views(stored)
+    for name in VIEW_NAMES[:-1]:
         views[name].createOrReplaceTempView(name)
-    spark.catalog.dropTempView("vw_business_summary")
-    business_summary(spark.table("vw_sales_summary"), spark.table("marketing")).createOrReplaceTempView(
-        "vw_business_summary"
-    )
+    business_summary(spark.table("vw_sales_summary"), stored["marketing"]).createOrReplaceTempView("vw_business_summary")
     rows = [
         (name, col, i + 1)
         for name in VIEW_NAMES

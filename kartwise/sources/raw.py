@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kartwise.specs import DATASETS, DatasetSpec
+from kartwise.storage import file_version
 
 
 class SchemaMismatch(ValueError):
@@ -28,10 +28,7 @@ def read_sheet(spark: SparkSession, source_dir: str, spec: DatasetSpec | str) ->
     if isinstance(spec, str):
         spec = DATASETS[spec]
     path = sheet_path(source_dir, spec.sheet)
-    local = "://" not in path or path.startswith("file:")
-    if local and not os.path.exists(path.removeprefix("file:")):
-        raise SchemaMismatch(f"sheet {spec.sheet} not found at {path}")
-    version = _local_version(path) if local else None
+    version = file_version(spark, path)
     if version is None or _CHECKED.get(path) != version:
         _check_schema(spark, path, spec)
         if version is not None:
@@ -44,17 +41,6 @@ def read_sheet(spark: SparkSession, source_dir: str, spec: DatasetSpec | str) ->
 _CHECKED: dict[str, tuple] = {}
 
 
-def _local_version(path: str) -> tuple | None:
-    p = path.removeprefix("file:")
-    try:
-        st = os.stat(p)
-    except OSError:
-        return None
-    if os.path.isdir(p):
-        return None  # a folder of part files may change without its own mtime moving
-    return (st.st_mtime_ns, st.st_size)
-
-
 def _check_schema(spark: SparkSession, path: str, spec: DatasetSpec) -> None:
     try:
         df = spark.read.parquet(path)

@@ -39,9 +39,6 @@ STATUS_COL = "status"
 ACCEPTED = "accepted"
 REPEATED = "repeated_in_batch"
 ALREADY_SEEN = "already_seen"
-# Recomputing rollups read the touched stored partitions by listing them when a batch touches at
-# most this many; beyond that the whole stored table is joined with the touched keys.
-MAX_LISTED_KEYS = 10_000
 
 
 def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partitions: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +100,7 @@ class Rollup:
         last = earlier.agg(F.max(BATCH_COL)).first()[0]
         return None if last is None else earlier.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
 
-    def update(self, spark: SparkSession, root: str, stored: Callable[[list | None], DataFrame],
+    def update(self, spark: SparkSession, root: str, stored: Callable[[DataFrame], DataFrame],
                new_rows: DataFrame, batch_id: int) -> None:
         batch_part = self.compute(self.with_keys(new_rows))
         schema = batch_part.schema
@@ -113,11 +110,8 @@ class Rollup:
             snapshot = merged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         else:
             touched = self.with_keys(new_rows).select(*self.keys).distinct()
-            listed = (
-                self.with_keys(new_rows).select(self.partition).distinct().limit(MAX_LISTED_KEYS + 1).collect()
-            )
-            values = [r[0] for r in listed] if len(listed) <= MAX_LISTED_KEYS else None
-            relevant = _null_safe_in(self.with_keys(stored(values)), touched, self.keys, "left_semi")
+            partitions = self.with_keys(new_rows).select(self.partition).distinct()
+            relevant = _null_safe_in(self.with_keys(stored(partitions)), touched, self.keys, "left_semi")
             recomputed = self.compute(relevant)
             kept = None if prev is None else _null_safe_in(prev, touched, self.keys, "left_anti")
             snapshot = recomputed if kept is None else kept.select(*schema.fieldNames()).unionByName(recomputed)
@@ -181,16 +175,11 @@ class KeepFirstWriter:
             fields.append(T.StructField("created_at", T.TimestampType(), True))
         return T.StructType(fields)
 
-    def stored(self, spark: SparkSession, partition_values: list | None = None) -> DataFrame:
-        """Stored rows (optionally only the listed partitions), without the layout columns."""
+    def stored(self, spark: SparkSession, partitions: DataFrame | None = None) -> DataFrame:
+        """Stored rows (optionally only of the given partitions), without the layout columns."""
         df = _read_partitioned(spark, self.table_path, self.stored_schema(), self._partitions())
-        if partition_values is not None and self.partition_by:
-            col = F.col(self.partition_by[0])
-            present = [v for v in partition_values if v is not None]
-            cond = col.isin(*present) if present else F.lit(False)
-            if len(present) < len(partition_values):
-                cond = cond | col.isNull()
-            df = df.where(cond)
+        if partitions is not None and self.partition_by:
+            df = _null_safe_in(df, partitions, self._partitions(), "left_semi")
         return df.drop(BATCH_COL, *self._partitions())
 
     def classify(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -231,7 +220,7 @@ class KeepFirstWriter:
                 F.col(BATCH_COL) == batch_id
             ).drop(BATCH_COL, *self._partitions())
             for rollup in self.rollups:
-                rollup.update(spark, self.root, lambda values: self.stored(spark, values), new_rows, batch_id)
+                rollup.update(spark, self.root, lambda partitions: self.stored(spark, partitions), new_rows, batch_id)
 
 
 def sheet_stream(
