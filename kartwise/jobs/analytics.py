@@ -5,22 +5,27 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kartwise.config import new_run_dir
 from kartwise.plans import analytics as A
 from kartwise.plans import approx, identity, models
-from kartwise.plans.cleaning import parent_key_sets
+from kartwise.plans.cleaning import parent_key_sets, typed_frame
 from kartwise.plans.stored import stored_tables
 from kartwise.plans.views import product_performance, sales_summary
 from kartwise.sinks.files import materialize
 from kartwise.sources.raw import SheetSet
-from kartwise.specs import DATASETS
+from kartwise.specs import DATASETS, ORDER_COL
 
 
 def _stored(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
     return stored_tables(SheetSet(spark, source_dir), names)
 
 
+def _write_metrics(spark: SparkSession, metrics: dict, path: str) -> None:
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(path)
+
+
 def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's recorded total against the sum of its stored lines."""
     t = _stored(spark, source_dir, "orders", "order_items")
@@ -153,12 +158,34 @@ def sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     result = models.train_sentiment(feedback)
     run_dir = new_run_dir(spark, "sentiment")
     metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_rows": result.holdout_rows}
-    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(
-        f"{run_dir}/holdout_metrics.json"
-    )
+    _write_metrics(spark, metrics, f"{run_dir}/holdout_metrics.json")
     return materialize(spark, result.predictions, f"{run_dir}/predictions")
 
 
 def forecast_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order count and sales forecast for the 28 days after the daily sales history."""
     return models.forecast_daily_sales(sales_summary(_stored(spark, source_dir, "orders")["orders"]))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer, from the extracts that the load log of the customer sheet tells apart."""
+    log = spark.read.parquet(f"{source_dir}/loads_customers.parquet").select(ORDER_COL, F.to_date("loaded_at").alias("load_day"))
+    customers = typed_frame(SheetSet(spark, source_dir)["customers"], DATASETS["customers"])
+    return A.customer_versions(customers.join(log, ORDER_COL))
+
+
+def complaint_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word pairs that mark negative feedback in each category."""
+    return A.complaint_phrases(_stored(spark, source_dir, "feedback")["feedback"])
+
+
+def repeat_order_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to order again within 30 days, with a backtest one period earlier.
+
+    The backtest's quality is written next to the likelihoods as ``backtest_metrics.json``.
+    """
+    result = models.repeat_order_likelihood(_stored(spark, source_dir, "orders")["orders"])
+    run_dir = new_run_dir(spark, "repeat-orders")
+    metrics = {"customers": result.customers, "ordered": result.ordered, "mean_likelihood": result.mean_likelihood, "area_under_roc": result.area_under_roc}
+    _write_metrics(spark, metrics, f"{run_dir}/backtest_metrics.json")
+    return materialize(spark, result.likelihoods, f"{run_dir}/likelihoods")

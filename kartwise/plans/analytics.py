@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kartwise.config import ensure_checkpoint_dir
 from kartwise.functions import (
+    SENTIMENT_LABELS,
     capitalize_first,
     delay_minutes,
     mean_of,
@@ -372,3 +373,48 @@ def sentiment_by_category_monthly(feedback: DataFrame) -> DataFrame:
         (F.col("total") - F.col("positive") - F.col("negative") - F.col("neutral")).alias("other"),
         (F.col("negative") / F.col("total")).alias("negative_share"),
     )
+
+
+def customer_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each customer, with the days it was valid, from ``rows`` with the ``load_day`` of their extract.
+
+    Of a customer's rows in one extract the last counts. It starts a version when any of its values differs from the
+    version before, nulls being equal. Rows without a customer or a load day say nothing about a day and are left out.
+    """
+    values = [c for c in rows.columns if c not in ("customer_id", "load_day", "sheet_row")]
+    dated = rows.where(F.col("customer_id").isNotNull() & F.col("load_day").isNotNull())
+    daily = dated.groupBy("customer_id", "load_day").agg(F.max_by(F.struct(*values), "sheet_row").alias("now"))
+    days = Window.partitionBy("customer_id").orderBy("load_day")
+    changed = daily.withColumn("before", F.lag("now").over(days)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return changed.select(
+        "customer_id",
+        F.row_number().over(days).alias("version"),
+        F.col("load_day").alias("valid_from"),
+        F.lead("load_day").over(days).alias("valid_to"),
+        "now.*",
+    )
+
+
+MIN_PHRASE_FEEDBACKS = 10
+
+
+def complaint_phrases(feedback: DataFrame, min_feedbacks: int = MIN_PHRASE_FEEDBACKS) -> DataFrame:
+    """Word pairs per feedback category, with the share of negative feedback among those that hold them.
+
+    Words are runs of letters and digits in any case; whatever stands between them only separates them. ``lift`` compares
+    a phrase's negative share with that of its whole category.
+    """
+    rated = feedback.where(F.col("feedback_text").isNotNull() & F.col("sentiment").isin(*SENTIMENT_LABELS))
+    negative = F.count_if(F.col("sentiment") == "Negative")
+    categories = rated.groupBy(F.col("feedback_category").alias("category")).agg((negative / F.count(F.lit(1))).alias("usual"))
+    words = F.transform(F.regexp_extract_all("feedback_text", F.lit(r"([\p{L}\p{Nd}]+)")), F.lower)
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    phrases = rated.select("feedback_category", "sentiment", words.alias("words")).where(F.size("words") > 1)
+    # The last word has no partner, so its pair is null.
+    phrases = phrases.select("feedback_category", "sentiment", F.explode(F.array_distinct(F.array_compact(pairs))).alias("phrase"))
+    counted = phrases.groupBy("feedback_category", "phrase").agg(F.count(F.lit(1)).alias("feedbacks"), negative.alias("negative"))
+    share = F.col("negative") / F.col("feedbacks")
+    common = counted.where(F.col("feedbacks") >= min_feedbacks)
+    return common.join(categories, F.col("feedback_category").eqNullSafe(F.col("category"))).select(
+        "feedback_category", "phrase", "feedbacks", "negative", share.alias("negative_share"), safe_ratio(share, F.col("usual")).alias("lift")
+    )

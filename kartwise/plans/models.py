@@ -1,6 +1,6 @@
-"""Learned and mined jobs: product pair affinity, sentiment from text, daily sales forecast.
+"""Learned and mined jobs: product pair affinity, sentiment from text, daily sales forecast, repeat orders.
 
-All three use Spark ML, so training and scoring are distributed jobs over DataFrames.
+The models use Spark ML, so training and scoring are distributed jobs over DataFrames.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -162,3 +164,63 @@ def forecast_daily_sales(daily_sales: DataFrame, horizon: int = FORECAST_DAYS) -
         F.greatest(F.col("p_orders"), F.lit(0.0)).alias("predicted_orders"),
         F.greatest(F.col("p_sales"), F.lit(0.0)).alias("predicted_sales"),
     )
+
+
+# -- repeat orders ----------------------------------------------------------------------------
+
+REPEAT_DAYS = 30
+
+
+@dataclass
+class RepeatOrders:
+    likelihoods: DataFrame  # customer_id, likelihood, backtest_likelihood
+    customers: int  # customers in the backtest
+    ordered: int  # those of them who did order again
+    mean_likelihood: float | None
+    area_under_roc: float | None
+
+
+def repeat_order_likelihood(orders: DataFrame, days: int = REPEAT_DAYS) -> RepeatOrders:
+    """How likely each customer is to order within ``days`` after the last order day, and how well that would have worked before.
+
+    A logistic regression on a customer's number of orders and days since the last one learns who ordered in the newest
+    ``days``. The backtest does the same one period earlier, so that it knows nothing of the period that it predicts. Where
+    the history is too short to learn from, every likelihood is 0.5.
+    """
+    spark = orders.sparkSession
+    ensure_checkpoint_dir(spark)
+    dated = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    dated = dated.select("customer_id", F.to_date("order_date").alias("day"))
+    last = dated.agg(F.max("day")).first()[0]
+    if last is None:
+        none = spark.createDataFrame([], "customer_id bigint, likelihood double, backtest_likelihood double")
+        return RepeatOrders(none, 0, 0, None, None)
+    ends = [last - _dt.timedelta(days=days * k) for k in range(3)]
+    upto = [F.col("day") <= F.lit(end) for end in ends]
+    habits = dated.groupBy("customer_id").agg(
+        *[F.count_if(known).alias(f"orders{k}") for k, known in enumerate(upto)],
+        *[F.datediff(F.lit(end), F.max(F.when(known, F.col("day")))).alias(f"idle{k}") for k, (end, known) in enumerate(zip(ends, upto))],
+    ).checkpoint(eager=True)
+
+    def known_at(k: int) -> DataFrame:
+        """Customers with an order up to the k-th end; ``label`` says whether they ordered in the period after it."""
+        label = (F.col(f"orders{k - 1}") > F.col(f"orders{k}")).cast("double") if k else F.lit(None).cast("double")
+        rows = habits.where(F.col(f"orders{k}") > 0)
+        rows = rows.select("customer_id", F.log(f"orders{k}").alias("often"), F.log1p(f"idle{k}").alias("idle"), label.alias("label"))
+        return VectorAssembler(inputCols=["often", "idle"], outputCol="features").transform(rows)
+
+    def predicted(k: int) -> DataFrame:
+        """Likelihoods for the period after the k-th end, learned from the period before it."""
+        past = known_at(k + 1)
+        if not past.head(1):
+            return known_at(k).select("customer_id", "label", F.lit(0.5).alias("chance"))
+        model = LogisticRegression(probabilityCol="chances").fit(past)
+        return model.transform(known_at(k)).select("customer_id", "label", vector_to_array("chances")[1].alias("chance"))
+
+    backtest = predicted(1).checkpoint(eager=True)
+    seen = backtest.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ordered"), F.avg("chance").alias("mean")).first()
+    ordered = int(seen["ordered"] or 0)
+    area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(backtest) if 0 < ordered < seen["n"] else None
+    both = predicted(0).join(backtest.select("customer_id", F.col("chance").alias("backtest_likelihood")), "customer_id", "left")
+    likelihoods = both.select("customer_id", F.col("chance").alias("likelihood"), "backtest_likelihood")
+    return RepeatOrders(likelihoods, seen["n"], ordered, seen["mean"], area)

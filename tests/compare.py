@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-SHEETS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_marketing", "raw_feedback")
+SHEETS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_marketing", "raw_feedback", "loads_customers")
 
 
 def data_root() -> str:
