@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ SKETCHES, DRAWN = 24, 5
 BAND = 0.25
 # Texts this similar at least, but not linked, may be linked through others. They are compared by further groups of
 # three sketches, so far apart in the list.
-NEAR_MISS, STRIDES, FINER_PASSES = 0.6, (1, 2, 3, 5), 2
+NEAR_MISS, STRIDES = 0.6, (1, 2, 3, 5)
 
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -123,24 +124,22 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return pairs.select(F.least("digest", "end").alias("a"), F.greatest("digest", "end").alias("b")).distinct()
 
 
-def finer_pairs(sketched: DataFrame, scored: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """More pairs for texts that just missed a link, from large families whose members differ in turn.
+def finer_pairs(sketched: DataFrame, missed: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """More pairs (a, b) for the ``missed`` texts, from large families whose members differ in turn, and the classes of both.
 
     Sharing three sketches at once divides a family into small groups of its closest members. There, each text meets
     its neighbour in an order that changes by ``turn``, if the two are in different classes so far.
     """
-    missed = scored.where(F.col("s") < LEAST_SIMILARITY).where(F.col("s") >= NEAR_MISS)
-    missed = missed.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    known = missed.join(sketched, "digest").join(labels, F.col("digest") == F.col("node"), "left").select("digest", "sketches", F.coalesce("label", "digest").alias("label"))
+    known = missed.join(sketched, "digest").join(classes, "digest")
     triples = [F.xxhash64(F.lit(i), F.lit(g), *(F.col("sketches")[(i + k * g) % SKETCHES] for k in range(3))) for g in STRIDES for i in range(SKETCHES)]
     groups = Window.partitionBy("triple").orderBy(F.xxhash64(F.lit(turn), "digest"), "digest")
-    rows = known.where(F.size("sketches") > 0).select("digest", "label", F.explode(F.array(*triples)).alias("triple"))
-    rows = rows.select("digest", "label", F.lag("digest").over(groups).alias("before"), F.lag("label").over(groups).alias("its"))
-    return rows.where(F.col("its") != F.col("label")).select(F.col("before").alias("a"), F.col("digest").alias("b")).distinct()
+    rows = known.where(F.size("sketches") > 0).select("digest", "class", F.explode(F.array(*triples)).alias("triple"))
+    rows = rows.select("digest", "class", F.lag("digest").over(groups).alias("before"), F.lag("class").over(groups).alias("its"))
+    return rows.where(F.col("its") != F.col("class")).select(F.col("before").alias("a"), F.col("digest").alias("b"), F.col("its").alias("class_a"), F.col("class").alias("class_b")).distinct()
 
 
 def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of digests with the similarity s of their texts; ``texts`` has each digest once."""
+    """``pairs`` (a, b) of digests with the similarity s of their texts; ``texts`` has each digest once."""
     one = texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
 
@@ -148,7 +147,7 @@ def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def similarity(x: pa.Array, y: pa.Array) -> pa.Array:
         return pa.array([aligned_similarity(p, q) for p, q in zip(_kmers_of(x), _kmers_of(y))], pa.float64())
 
-    return pairs.join(one, "a").join(other, "b").select("a", "b", similarity("text_a", "text_b").alias("s"))
+    return pairs.join(one, "a").join(other, "b").select(*pairs.columns, similarity("text_a", "text_b").alias("s"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -169,18 +168,25 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
+    def merged(classes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """``classes`` after joining those that the links (a, b) between them connect."""
+        joined = components(links, f"{path}/components-{name}")
+        into = classes.join(joined, F.col("class") == F.col("node"), "left")
+        return written(into.select("digest", F.coalesce("label", "class").alias("class")), f"classes-{name}")
+
     linked = F.col("s") >= LEAST_SIMILARITY
     scored = written(score_pairs(written(candidate_pairs(sketched), "pairs"), texts), "scored")
-    links = scored.where(linked).select("a", "b")
-    labels = components(links, f"{path}/classes-0")
-    for turn in range(1, FINER_PASSES + 1):
-        more = written(finer_pairs(sketched, scored, labels, turn), f"pairs-{turn}")
-        found = written(score_pairs(more, texts).where(linked).select("a", "b"), f"links-{turn}") if more.head(1) else more
-        if not found.head(1):
-            break
-        links = links.union(found)
-        labels = components(links, f"{path}/classes-{turn}")
-    return sketched.select("digest").join(labels, F.col("digest") == F.col("node"), "left").select("digest", F.coalesce("label", "digest").alias("class"))
+    classes = merged(sketched.select("digest", F.col("digest").alias("class")), scored.where(linked), "0")
+    near = scored.where(~linked & (F.col("s") >= NEAR_MISS))
+    missed = written(near.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "missed")
+    for turn in count(1):  # every pass but the last joins classes, so there is an end
+        more = written(finer_pairs(sketched, missed, classes, turn), f"pairs-{turn}")
+        if not more.head(1):
+            return classes
+        links = written(score_pairs(more, texts).where(linked), f"links-{turn}").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+        if not links.head(1):
+            return classes
+        classes = merged(classes, links, str(turn))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
