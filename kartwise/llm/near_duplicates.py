@@ -28,8 +28,8 @@ SKETCHES, DRAWN = 24, 5
 # An alignment may shift by this share of both texts' k-mers, as far as texts of similarity 0.6 can.
 BAND = 0.25
 # Texts this similar at least, but not linked, may be linked through others. They are compared by further groups of
-# three sketches, so far apart in the list.
-NEAR_MISS, STRIDES = 0.6, (1, 2, 3, 5)
+# three sketches, so far apart in the list, each time with so many others of a group.
+NEAR_MISS, STRIDES, NEIGHBOURS = 0.6, (1, 2, 3, 5), 8
 
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -128,14 +128,15 @@ def finer_pairs(sketched: DataFrame, missed: DataFrame, classes: DataFrame, turn
     """More pairs (a, b) for the ``missed`` texts, from large families whose members differ in turn, and the classes of both.
 
     Sharing three sketches at once divides a family into small groups of its closest members. There, each text meets
-    its neighbour in an order that changes by ``turn``, if the two are in different classes so far.
+    the next few in an order that changes by ``turn``, if the two are in different classes so far.
     """
     known = missed.join(sketched, "digest").join(classes, "digest")
     triples = [F.xxhash64(F.lit(i), F.lit(g), *(F.col("sketches")[(i + k * g) % SKETCHES] for k in range(3))) for g in STRIDES for i in range(SKETCHES)]
     groups = Window.partitionBy("triple").orderBy(F.xxhash64(F.lit(turn), "digest"), "digest")
-    rows = known.where(F.size("sketches") > 0).select("digest", "class", F.explode(F.array(*triples)).alias("triple"))
-    rows = rows.select("digest", "class", F.lag("digest").over(groups).alias("before"), F.lag("class").over(groups).alias("its"))
-    return rows.where(F.col("its") != F.col("class")).select(F.col("before").alias("a"), F.col("digest").alias("b"), F.col("its").alias("class_a"), F.col("class").alias("class_b")).distinct()
+    rows = known.where(F.size("sketches") > 0).select(F.struct("digest", "class").alias("one"), F.explode(F.array(*triples)).alias("triple"), "digest")
+    pairs = rows.select("one", F.collect_list("one").over(groups.rowsBetween(-NEIGHBOURS, -1)).alias("others")).select("one", F.explode("others").alias("other"))
+    pairs = pairs.where(F.col("one.class") != F.col("other.class")).select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    return pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
 
 
 def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -179,14 +180,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = merged(sketched.select("digest", F.col("digest").alias("class")), scored.where(linked), "0")
     near = scored.where(~linked & (F.col("s") >= NEAR_MISS))
     missed = written(near.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "missed")
+    compared = scored.select("a", "b")
     for turn in count(1):  # every pass but the last joins classes, so there is an end
-        more = written(finer_pairs(sketched, missed, classes, turn), f"pairs-{turn}")
+        more = written(finer_pairs(sketched, missed, classes, turn).join(compared, ["a", "b"], "left_anti"), f"pairs-{turn}")
         if not more.head(1):
             return classes
         links = written(score_pairs(more, texts).where(linked), f"links-{turn}").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
         if not links.head(1):
             return classes
-        classes = merged(classes, links, str(turn))
+        classes, compared = merged(classes, links, str(turn)), compared.union(more.select("a", "b"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
