@@ -134,8 +134,8 @@ def finer_pairs(sketched: DataFrame, missed: DataFrame, classes: DataFrame, turn
     triples = [F.xxhash64(F.lit(i), F.lit(g), *(F.col("sketches")[(i + k * g) % SKETCHES] for k in range(3))) for g in STRIDES for i in range(SKETCHES)]
     groups = Window.partitionBy("triple").orderBy(F.xxhash64(F.lit(turn), "digest"), "digest")
     rows = known.where(F.size("sketches") > 0).select(F.struct("digest", "class").alias("one"), F.explode(F.array(*triples)).alias("triple"), "digest")
-    pairs = rows.select("one", F.collect_list("one").over(groups.rowsBetween(-NEIGHBOURS, -1)).alias("others")).select("one", F.explode("others").alias("other"))
-    pairs = pairs.where(F.col("one.class") != F.col("other.class")).select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    pairs = rows.select("one", F.collect_list("one").over(groups.rowsBetween(-NEIGHBOURS, -1)).alias("others"))
+    pairs = pairs.select("one", F.explode(F.filter("others", lambda other: other["class"] != F.col("one.class"))).alias("other")).select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
     return pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
 
 
