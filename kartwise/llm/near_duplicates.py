@@ -115,13 +115,21 @@ def components(links: DataFrame, path: str) -> DataFrame:
             return done.select("node", "label")
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Different texts (a, b) that share a sketch: each text with the first and the last by digest, not with all others."""
-    shared = sketched.select("digest", F.posexplode("sketches").alias("place", "sketch")).select("digest", F.xxhash64("place", "sketch").alias("sketch"))
-    ends = shared.groupBy("sketch").agg(F.min("digest").alias("first"), F.max("digest").alias("last")).where(F.col("first") != F.col("last"))
-    ends = ends.select("sketch", F.explode(F.array("first", "last")).alias("end"))
-    pairs = shared.join(ends, "sketch").where(F.col("digest") != F.col("end"))
-    return pairs.select(F.least("digest", "end").alias("a"), F.greatest("digest", "end").alias("b")).distinct()
+def sketch_groups(sketched: DataFrame) -> DataFrame:
+    """(sketch, digest, n) for the sketches that n texts share, n being two at least."""
+    rows = sketched.select("digest", F.posexplode("sketches").alias("place", "sketch")).select("digest", F.xxhash64("place", "sketch").alias("sketch"))
+    return rows.join(rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Different texts (a, b) that share a sketch: each with the text of the group that meets most others in all its groups.
+
+    An original shares more sketches with its edited copies than they do with each other, so they all meet it.
+    """
+    met = members.groupBy("digest").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "digest").groupBy("sketch").agg(F.max(F.struct("met", "digest")).alias("hub")).select("sketch", F.col("hub.digest").alias("hub"))
+    pairs = members.join(hubs, "sketch").where(F.col("digest") != F.col("hub"))
+    return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
 def finer_pairs(sketched: DataFrame, missed: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
@@ -176,7 +184,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         return written(into.select("digest", F.coalesce("label", "class").alias("class")), f"classes-{name}")
 
     linked = F.col("s") >= LEAST_SIMILARITY
-    scored = written(score_pairs(written(candidate_pairs(sketched), "pairs"), texts), "scored")
+    members = written(sketch_groups(sketched), "members")
+    scored = written(score_pairs(written(candidate_pairs(members), "pairs"), texts), "scored")
     classes = merged(sketched.select("digest", F.col("digest").alias("class")), scored.where(linked), "0")
     near = scored.where(~linked & (F.col("s") >= NEAR_MISS))
     missed = written(near.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "missed")

@@ -113,6 +113,13 @@ def test_near_copies_share_a_class(docs):
     assert near_duplicates.keep_one_of_each_class(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_join_their_original(spark):
+    original = sentence(7, 100)
+    copies = [[f"new{i}x{j}" if j in (10 + i % 40, 55 + i // 5) else w for j, w in enumerate(original)] for i in range(200)]
+    texts = spark.createDataFrame([(" ".join(t),) for t in [original, *copies]], "text string")
+    assert near_duplicates.duplicate_classes(texts).groupBy("class").count().count() == 1
+
+
 def test_repeats_match_brute_force(docs):
     texts = [(r.text or "").encode() for r in docs.collect()]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
