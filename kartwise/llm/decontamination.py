@@ -1,7 +1,7 @@
 """Finding test items in training texts, edited copies included.
 
 Short word n-grams of the test items are seeds. A bitmap of fixed size tells texts without any seed from
-the rest while they are scanned. Seeds that are rare for their item join passages to items, and
+the rest while they are scanned. Every passage meets all items with which it shares a seed, equal passages once, and
 Smith-Waterman alignment of the words scores each pair, so inserted, dropped and changed words cost
 little.
 """
@@ -22,8 +22,6 @@ from kartwise.llm.words import MARKS_TOO, batch_words, grams
 SEED_WORDS = 3
 # Bits of the scan's bitmap: 4 MB whatever the number of items; more items only let more through.
 FILTER_BITS = 1 << 25
-# A seed is rare when no more documents have it than so many times the median of its item's seeds.
-RARE = 4
 LEAST_SIMILARITY = 0.5
 
 
@@ -85,12 +83,22 @@ def _passages(bitmap: bytes, around: int):
     return scan
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [align(np.frombuffer(p, np.uint64), np.frombuffer(i, np.uint64)) for p, i in zip(batch["words"].to_pylist(), batch["item"].to_pylist())]
-        ends = [s + e + 1 for s, (_, e) in zip(batch["start"].to_pylist(), found)]
-        columns = [batch["key"], batch["item_id"], pa.array([f[0] for f in found], pa.float64()), pa.array(ends, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "item_id", "similarity", "end_word"])
+def _aligned(least: float):
+    """Align pairs of words and item; those with too few words in common for ``least`` are left out unaligned."""
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, (p, i) in enumerate(zip(batch["words"], batch["item"])):
+                passage, item = np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(i.as_buffer(), np.uint64)
+                if np.isin(item, passage).sum() / len(item) >= least and (best := align(passage, item))[0] >= least:
+                    rows.append(row)
+                    found.append(best)
+            there = pa.array(rows, pa.int64())
+            columns = [batch["passage"].take(there), batch["item_id"].take(there), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["passage", "item_id", "similarity", "end"])
+
+    return aligned
 
 
 def find_leaks(texts: DataFrame, items: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -117,18 +125,16 @@ def find_leaks(texts: DataFrame, items: DataFrame, least: float = LEAST_SIMILARI
     around = items.agg(F.max(F.octet_length("item") / 8)).first()[0] or 0
 
     found = texts.select("key", "text").mapInArrow(_passages(bytes(bitmap), int(around * 1.25) + SEED_WORDS), f"key {key}, start bigint, words binary, seeds array<bigint>")
-    found.withColumn("passage", F.monotonically_increasing_id()).write.parquet(f"{path}/passages")
+    found.withColumn("passage", F.substring(F.unhex(F.sha2("words", 256)), 1, 16)).write.parquet(f"{path}/passages")
     passages = spark.read.parquet(f"{path}/passages")
-    hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    often = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    known = seeds.join(often, "seed")
-    usual = known.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("usual")).withColumnRenamed("item_id", "i")
-    rare = known.join(usual, F.col("item_id").eqNullSafe(F.col("i"))).where(F.col("n") <= RARE * F.col("usual")).select("seed", "item_id")
-    pairs = hits.join(rare, "seed").select("passage", "item_id").distinct()
-    pairs = pairs.join(passages.select("passage", "key", "start", "words"), "passage")
+    passages.select("passage", "words", "seeds").dropDuplicates(["passage"]).write.parquet(f"{path}/different")
+    different = spark.read.parquet(f"{path}/different")
+    pairs = different.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item_id").distinct()
+    pairs = pairs.join(different.select("passage", "words"), "passage")
     pairs = pairs.join(items.select(F.col("item_id").alias("i"), "item").distinct(), F.col("item_id").eqNullSafe(F.col("i")))
-    scored = pairs.select("key", "start", "words", "item_id", "item").mapInArrow(_aligned, f"key {key}, item_id {item_id}, similarity double, end_word bigint")
-    best = scored.where(F.col("similarity") >= least).groupBy("key", "item_id").agg(F.max(F.struct("similarity", "end_word")).alias("best"))
+    scored = pairs.select("passage", "words", "item_id", "item").mapInArrow(_aligned(least), f"passage binary, item_id {item_id}, similarity double, end bigint")
+    placed = scored.join(passages.select("passage", "key", "start"), "passage").withColumn("end_word", F.col("start") + F.col("end") + 1)
+    best = placed.groupBy("key", "item_id").agg(F.max(F.struct("similarity", "end_word")).alias("best"))
     return best.select("key", "item_id", "best.similarity", "best.end_word")
 
 

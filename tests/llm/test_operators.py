@@ -165,6 +165,14 @@ def test_edited_test_items_are_found(spark):
     assert {(r.key, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_repeated_edited_copies_of_a_test_item_are_found(spark):
+    item = sentence(21, 22)
+    edited = [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    texts = [(0, " ".join(item)), *((i, " ".join(edited)) for i in range(1, 7)), (7, " ".join(sentence(22, 9) + edited))]
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "key int, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert {r.key: r.end_word for r in found.collect()} == {0: 22, **dict.fromkeys(range(1, 7), 22), 7: 31}
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark):
     # "grimble" and "snorf" stand for abuse in these invented texts
     say = lambda i: " ".join(sentence(i, 60) + (["Grimble,"] if i % 4 == 0 else []) + (["snorf"] if i % 8 == 0 else []))
