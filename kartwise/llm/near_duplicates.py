@@ -4,7 +4,7 @@ A text's k-mers are its runs of five words, labelled with how often they occurre
 the few least of them under its own hash function and hashes them in text order, so texts share a sketch when their
 k-mers agree in content and order. Texts that share one are aligned within a band of positions; two
 texts are linked when the k-mers that align in order are at least 0.8 of all k-mers of both. Classes
-are the connected components of the links.
+are the connected components of the links; only texts that already are in one class are not compared.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartwise.config import ensure_on_workers, new_run_dir
@@ -27,9 +27,8 @@ LEAST_SIMILARITY = 0.8
 SKETCHES, DRAWN = 24, 5
 # An alignment may shift by this share of both texts' k-mers, as far as texts of similarity 0.6 can.
 BAND = 0.25
-# Texts this similar at least, but not linked, may be linked through others. They are compared by further groups of
-# three sketches, so far apart in the list, each time with so many others of a group.
-NEAR_MISS, STRIDES, NEIGHBOURS = 0.6, (1, 2, 3, 5), 8
+# Each pass finishes groups of so many times more texts than the last.
+REACH = 8
 
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -116,8 +115,8 @@ def components(links: DataFrame, path: str) -> DataFrame:
 
 
 def sketch_groups(sketched: DataFrame) -> DataFrame:
-    """(sketch, digest, n) for the sketches that n texts share, n being two at least."""
-    rows = sketched.select("digest", F.posexplode("sketches").alias("place", "sketch")).select("digest", F.xxhash64("place", "sketch").alias("sketch"))
+    """(sketch, digest, kmers, n) for the sketches that n texts share, n being two at least."""
+    rows = sketched.select("digest", "kmers", F.posexplode("sketches").alias("place", "sketch")).select("digest", "kmers", F.xxhash64("place", "sketch").alias("sketch"))
     return rows.join(rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
 
 
@@ -132,18 +131,26 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
-def finer_pairs(sketched: DataFrame, missed: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """More pairs (a, b) for the ``missed`` texts, from large families whose members differ in turn, and the classes of both.
+def split_groups(members: DataFrame, classes: DataFrame, done: int) -> DataFrame:
+    """The ``members`` of groups of more than ``done`` texts in several classes, with their class and the group's largest."""
+    placed = members.select("sketch", "digest", "kmers", "n").where(F.col("n") > done).join(classes, "digest")
+    shares = placed.groupBy("sketch", "class").agg(F.count("*").alias("size"))
+    split = shares.groupBy("sketch").agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    return placed.join(split.select("sketch", F.col("largest.class").alias("main")), "sketch")
 
-    Sharing three sketches at once divides a family into small groups of its closest members. There, each text meets
-    the next few in an order that changes by ``turn``, if the two are in different classes so far.
+
+def pairs_between_classes(split: DataFrame, reach: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a sketch but no class so far, and the classes of both.
+
+    In groups of up to ``reach`` texts these are all such pairs: one of the two is always outside the largest class. In
+    larger groups about ``reach`` texts meet all others, so that most classes have joined before all pairs are due.
     """
-    known = missed.join(sketched, "digest").join(classes, "digest")
-    triples = [F.xxhash64(F.lit(i), F.lit(g), *(F.col("sketches")[(i + k * g) % SKETCHES] for k in range(3))) for g in STRIDES for i in range(SKETCHES)]
-    groups = Window.partitionBy("triple").orderBy(F.xxhash64(F.lit(turn), "digest"), "digest")
-    rows = known.where(F.size("sketches") > 0).select(F.struct("digest", "class").alias("one"), F.explode(F.array(*triples)).alias("triple"), "digest")
-    pairs = rows.select("one", F.collect_list("one").over(groups.rowsBetween(-NEIGHBOURS, -1)).alias("others"))
-    pairs = pairs.select("one", F.explode(F.filter("others", lambda other: other["class"] != F.col("one.class"))).alias("other")).select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    drawn = F.pmod(F.xxhash64("sketch", "digest"), F.lit(1 << 20)) * F.col("n") < (reach << 20)
+    some = split.where(F.when(F.col("n") <= reach, F.col("class") != F.col("main")).otherwise(drawn))
+    some = some.select("sketch", F.struct("digest", "class").alias("one"), F.col("kmers").alias("k"))
+    alike = F.least("k", "kmers") / F.greatest("k", "kmers") >= LEAST_SIMILARITY  # no link can join texts of other lengths
+    pairs = split.join(some, "sketch").where((F.col("class") != F.col("one.class")) & alike).withColumn("other", F.struct("digest", "class"))
+    pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
     return pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
 
 
@@ -165,11 +172,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     ensure_on_workers(spark)
     path = new_run_dir(spark, "near-duplicates")
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<kmers: int, sketches: array<bigint>>")
     def sketches(texts: pa.Array) -> pa.Array:
-        return pa.array([order_sketches(k).view(np.int64) for k in _kmers_of(texts)], pa.list_(pa.int64()))
+        found = [(len(k), order_sketches(k).view(np.int64)) for k in _kmers_of(texts)]
+        return pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int32()), pa.array([s for _, s in found], pa.list_(pa.int64()))], ["kmers", "sketches"])
 
-    docs.select(text_digest("text").alias("digest"), sketches("text").alias("sketches")).dropDuplicates(["digest"]).write.parquet(f"{path}/sketched")
+    docs.select(text_digest("text").alias("digest"), sketches("text").alias("s")).select("digest", "s.*").dropDuplicates(["digest"]).write.parquet(f"{path}/sketched")
     sketched = spark.read.parquet(f"{path}/sketched")
     texts = docs.select(text_digest("text").alias("digest"), "text").dropDuplicates(["digest"])
 
@@ -187,17 +195,17 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     members = written(sketch_groups(sketched), "members")
     scored = written(score_pairs(written(candidate_pairs(members), "pairs"), texts), "scored")
     classes = merged(sketched.select("digest", F.col("digest").alias("class")), scored.where(linked), "0")
-    near = scored.where(~linked & (F.col("s") >= NEAR_MISS))
-    missed = written(near.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "missed")
-    compared = scored.select("a", "b")
-    for turn in count(1):  # every pass but the last joins classes, so there is an end
-        more = written(finer_pairs(sketched, missed, classes, turn).join(compared, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        if not more.head(1):
+    compared, done = scored.select("a", "b"), 1
+    for turn in count(1):  # groups of up to ``done`` texts are through, so there is an end
+        members = written(split_groups(members, classes, done), f"members-{turn}")
+        if not members.head(1):
             return classes
+        done *= REACH
+        more = written(pairs_between_classes(members, done).join(compared, ["a", "b"], "left_anti"), f"pairs-{turn}")
         links = written(score_pairs(more, texts).where(linked), f"links-{turn}").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-        if not links.head(1):
-            return classes
-        classes, compared = merged(classes, links, str(turn)), compared.union(more.select("a", "b"))
+        if links.head(1):
+            classes = merged(classes, links, str(turn))
+        compared = compared.union(more.select("a", "b"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

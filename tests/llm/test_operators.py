@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -120,6 +121,25 @@ def test_edited_copies_join_their_original(spark):
     assert near_duplicates.duplicate_classes(texts).groupBy("class").count().count() == 1
 
 
+def test_all_pairs_between_classes_are_compared(spark):
+    digests = [bytes([i]) for i in range(20)]
+    members = spark.createDataFrame([(1, d, 10, 20) for d in digests], "sketch long, digest binary, kmers int, n long")
+    for outside, pairs in ((20, 190), (1, 19), (0, 0)):
+        classes = spark.createDataFrame([(d, d if i < outside else b"rest") for i, d in enumerate(digests)], "digest binary, class binary")
+        assert near_duplicates.pairs_between_classes(near_duplicates.split_groups(members, classes, 8), 64).count() == pairs
+
+
+def test_pairs_within_a_loose_family_are_found(spark):
+    """Texts of one template, each with a near copy; all others are too different, yet share sketches."""
+    base, texts = sentence(8, 100), []
+    for i, places in enumerate(list(itertools.combinations(range(5, 95, 5), 2))[:120]):
+        more = [p for p in range(5, 95, 5) if p not in places][i % 15 :][:2]
+        for changed in (places, (*places, *more)):
+            texts.append(" ".join(f"new{i}x{j}" if j in changed else w for j, w in enumerate(base)))
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r["count"] for r in classes.groupBy("class").count().collect()] == [2] * 120
+
+
 def test_repeats_match_brute_force(docs):
     texts = [(r.text or "").encode() for r in docs.collect()]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
