@@ -23,14 +23,16 @@ from kartwise.llm.words import batch_words, grams, mix
 
 KMER_WORDS = 5
 LEAST_SIMILARITY = 0.8
-# Sketches for each text, and k-mers in a sketch. Texts of similarity 0.8 share one of them in all but one of 10,000 cases.
+# Sketches for each text, and k-mers in a sketch. Texts of similarity 0.8 share one of them in all but one or two of 10,000 cases.
 SKETCHES, DRAWN = 24, 5
+# Few k-mers make five in common rare, or impossible, so texts of up to SHORT k-mers also have sketches of two.
+SHORT, SHORT_SKETCHES, SHORT_DRAWN = 40, 12, 2
 # An alignment may shift by this share of both texts' k-mers, as far as texts of similarity 0.6 can.
 BAND = 0.25
 # Each pass finishes groups of so many times more texts than the last.
 REACH = 8
 
-_FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, SKETCHES + SHORT_SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def labelled_kmers(words: np.ndarray) -> np.ndarray:
@@ -47,20 +49,25 @@ def labelled_kmers(words: np.ndarray) -> np.ndarray:
     return g
 
 
-def order_sketches(kmers: np.ndarray) -> np.ndarray:
-    """One hash for each sketch; none for a text without words."""
-    if not len(kmers):
-        return np.zeros(0, np.uint64)
-    drawn = min(DRAWN, len(kmers))
-    keys = ((kmers[None, :] * _FACTORS[:, None]) >> np.uint64(32)).astype(np.uint32)
-    least = np.argpartition(keys, drawn - 1, axis=1)[:, :drawn] if drawn < len(kmers) else np.tile(np.arange(drawn), (SKETCHES, 1))
+def _least_in_order(kmers: np.ndarray, factors: np.ndarray, drawn: int) -> np.ndarray:
+    drawn = min(drawn, len(kmers))
+    keys = ((kmers[None, :] * factors[:, None]) >> np.uint64(32)).astype(np.uint32)
+    least = np.argpartition(keys, drawn - 1, axis=1)[:, :drawn] if drawn < len(kmers) else np.tile(np.arange(drawn), (len(factors), 1))
     found = kmers[np.sort(least, axis=1)]
-    h = _FACTORS.copy()
+    h = factors.copy()
     for i in range(drawn):
         h = mix(h * np.uint64(31) + found[:, i])
     return h
 
 
+def order_sketches(kmers: np.ndarray) -> np.ndarray:
+    """One hash for each sketch, more for short texts; none for a text without words."""
+    if not len(kmers):
+        return np.zeros(0, np.uint64)
+    usual = _least_in_order(kmers, _FACTORS[:SKETCHES], DRAWN)
+    return np.append(usual, _least_in_order(kmers, _FACTORS[SKETCHES:], SHORT_DRAWN)) if len(kmers) <= SHORT else usual
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """K-mers aligned in order within the band, as a share of all k-mers of both texts."""
     if not len(a) or not len(b):

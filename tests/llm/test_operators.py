@@ -140,6 +140,12 @@ def test_pairs_within_a_loose_family_are_found(spark):
     assert [r["count"] for r in classes.groupBy("class").count().collect()] == [2] * 120
 
 
+def test_short_texts_meet_their_beginnings(spark):
+    texts = [" ".join(sentence(100 + i, 9)[:n]) for i in range(100) for n in (8, 9)]
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert classes.select("class").distinct().count() == 100
+
+
 def test_repeats_match_brute_force(docs):
     texts = [(r.text or "").encode() for r in docs.collect()]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
