@@ -83,21 +83,21 @@ def _from_trimmed(column: str, kind: str) -> Column:
     raise ValueError(f"unknown column kind {kind}")
 
 
-def typed_frame(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The data columns cleaned and typed, then the sheet-order column.
+def typed_frame(df: DataFrame, spec: DatasetSpec, keep: Iterable[str] = ()) -> DataFrame:
+    """The data columns cleaned and typed, then the sheet-order column and those to ``keep`` as they are.
 
     Three projections: trim every text cell once, parse every number cell to an exact decimal
     once, then derive the typed values. Each cell is trimmed, matched and parsed a single time
     (Spark keeps the projections apart because their results are used more than once).
     """
     trimmed = df.select(
-        *[F.col(c) if k == "id" else trim_ws(c).alias(c) for c, k in spec.columns], F.col(ORDER_COL)
+        *[F.col(c) if k == "id" else trim_ws(c).alias(c) for c, k in spec.columns], F.col(ORDER_COL), *keep
     )
     exact = trimmed.select(
         "*",
         *[number_exact_of_trimmed(F.col(c)).alias(f"_exact_{c}") for c, k in spec.columns if k in ("whole", "money")],
     )
-    return exact.select(*[_from_trimmed(c, k).alias(c) for c, k in spec.columns], F.col(ORDER_COL))
+    return exact.select(*[_from_trimmed(c, k).alias(c) for c, k in spec.columns], F.col(ORDER_COL), *keep)
 
 
 @dataclass

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-SHEETS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_marketing", "raw_feedback", "loads_customers")
+SHEETS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_marketing", "raw_feedback")
+LOGS = tuple(sheet.replace("raw_", "loads_") for sheet in SHEETS)
 
 
 def data_root() -> str:
@@ -19,7 +20,7 @@ def data_root() -> str:
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in SHEETS:
+    for t in SHEETS + LOGS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
