@@ -2,16 +2,18 @@
 
 A text's k-mers are its runs of five words, labelled with how often they occurred before. Each sketch draws
 the few least of them under its own hash function and hashes them in text order, so texts share a sketch when their
-k-mers agree in content and order. Texts that share one are aligned within a band of positions; two
-texts are linked when the k-mers that align in order are at least 0.8 of all k-mers of both. Classes
-are the connected components of the links; only texts that already are in one class are not compared.
+k-mers agree in content and order. Of the texts that share one, each is aligned with their leader, the text that shares most
+sketches with others, within a band of positions. Two texts are linked when the k-mers that align in order are at least 0.8 of all
+k-mers of both, and classes are the connected components of the links.
+
+So pairs grow with the texts and not with the square of a family. Each pair of similar texts has many sketches, and with them leaders, in
+common; a pair whose leaders are all too far from one of the two is missed.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,6 @@ SKETCHES, DRAWN = 24, 5
 SHORT, SHORT_SKETCHES, SHORT_DRAWN = 40, 12, 2
 # An alignment may shift by this share of both texts' k-mers, as far as texts of similarity 0.6 can.
 BAND = 0.25
-# Each pass finishes groups of so many times more texts than the last.
-REACH = 8
 
 _FACTORS = mix(np.arange(1, SKETCHES + SHORT_SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -138,29 +138,6 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
-def split_groups(members: DataFrame, classes: DataFrame, done: int) -> DataFrame:
-    """The ``members`` of groups of more than ``done`` texts in several classes, with their class and the group's largest."""
-    placed = members.select("sketch", "digest", "kmers", "n").where(F.col("n") > done).join(classes, "digest")
-    shares = placed.groupBy("sketch", "class").agg(F.count("*").alias("size"))
-    split = shares.groupBy("sketch").agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    return placed.join(split.select("sketch", F.col("largest.class").alias("main")), "sketch")
-
-
-def pairs_between_classes(split: DataFrame, reach: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a sketch but no class so far, and the classes of both.
-
-    In groups of up to ``reach`` texts these are all such pairs: one of the two is always outside the largest class. In
-    larger groups about ``reach`` texts meet all others, so that most classes have joined before all pairs are due.
-    """
-    drawn = F.pmod(F.xxhash64("sketch", "digest"), F.lit(1 << 20)) * F.col("n") < (reach << 20)
-    some = split.where(F.when(F.col("n") <= reach, F.col("class") != F.col("main")).otherwise(drawn))
-    some = some.select("sketch", F.struct("digest", "class").alias("one"), F.col("kmers").alias("k"))
-    alike = F.least("k", "kmers") / F.greatest("k", "kmers") >= LEAST_SIMILARITY  # no link can join texts of other lengths
-    pairs = split.join(some, "sketch").where((F.col("class") != F.col("one.class")) & alike).withColumn("other", F.struct("digest", "class"))
-    pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    return pairs.select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
-
-
 def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b) of digests with the similarity s of their texts; ``texts`` has each digest once."""
     one = texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
@@ -192,27 +169,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    def merged(classes: DataFrame, links: DataFrame, name: str) -> DataFrame:
-        """``classes`` after joining those that the links (a, b) between them connect."""
-        joined = components(links, f"{path}/components-{name}")
-        into = classes.join(joined, F.col("class") == F.col("node"), "left")
-        return written(into.select("digest", F.coalesce("label", "class").alias("class")), f"classes-{name}")
-
-    linked = F.col("s") >= LEAST_SIMILARITY
-    members = written(sketch_groups(sketched), "members")
-    scored = written(score_pairs(written(candidate_pairs(members), "pairs"), texts), "scored")
-    classes = merged(sketched.select("digest", F.col("digest").alias("class")), scored.where(linked), "0")
-    compared, done = scored.select("a", "b"), 1
-    for turn in count(1):  # groups of up to ``done`` texts are through, so there is an end
-        members = written(split_groups(members, classes, done), f"members-{turn}")
-        if not members.head(1):
-            return classes
-        done *= REACH
-        more = written(pairs_between_classes(members, done).join(compared, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        links = written(score_pairs(more, texts).where(linked), f"links-{turn}").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-        if links.head(1):
-            classes = merged(classes, links, str(turn))
-        compared = compared.union(more.select("a", "b"))
+    pairs = written(candidate_pairs(written(sketch_groups(sketched), "members")), "pairs")
+    links = written(score_pairs(pairs, texts).where(F.col("s") >= LEAST_SIMILARITY), "links")
+    joined = components(links, f"{path}/components")
+    return sketched.join(joined, F.col("digest") == F.col("node"), "left").select("digest", F.coalesce("label", "digest").alias("class"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

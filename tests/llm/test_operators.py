@@ -121,14 +121,6 @@ def test_edited_copies_join_their_original(spark):
     assert near_duplicates.duplicate_classes(texts).groupBy("class").count().count() == 1
 
 
-def test_all_pairs_between_classes_are_compared(spark):
-    digests = [bytes([i]) for i in range(20)]
-    members = spark.createDataFrame([(1, d, 10, 20) for d in digests], "sketch long, digest binary, kmers int, n long")
-    for outside, pairs in ((20, 190), (1, 19), (0, 0)):
-        classes = spark.createDataFrame([(d, d if i < outside else b"rest") for i, d in enumerate(digests)], "digest binary, class binary")
-        assert near_duplicates.pairs_between_classes(near_duplicates.split_groups(members, classes, 8), 64).count() == pairs
-
-
 def test_pairs_within_a_loose_family_are_found(spark):
     """Texts of one template, each with a near copy; all others are too different, yet share sketches."""
     base, texts = sentence(8, 100), []
