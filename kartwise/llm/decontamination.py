@@ -1,9 +1,9 @@
 """Finding test items in training texts, edited copies included.
 
 Short word n-grams of the test items are seeds. A bitmap of fixed size tells texts without any seed from
-the rest while they are scanned. Every passage meets all items with which it shares a seed, equal passages once, and
-Smith-Waterman alignment of the words scores each pair, so inserted, dropped and changed words cost
-little.
+the rest while they are scanned. Rare seeds join passages to test items; phrases that many items have do so only where a
+passage has no rarer seed nearby. Smith-Waterman alignment of the words scores each pair, equal passages once, so
+inserted, dropped and changed words cost little.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kartwise.config import ensure_on_workers, new_run_dir
@@ -23,24 +23,29 @@ SEED_WORDS = 3
 # Bits of the scan's bitmap: 4 MB whatever the number of items; more items only let more through.
 FILTER_BITS = 1 << 25
 LEAST_SIMILARITY = 0.5
+# Words of an item that a text must have in order; shorter items must be there whole.
+LEAST_WORDS = 8
+# Seeds of so few items are always looked up; of others only the rarest of so many in a row.
+FEW_ITEMS, STRETCH = 10, 6
+_ONE = 1 << 20
 
 
-def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
-    """Best local alignment: score as a share of a full match, and the passage's word where it ends.
+def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
+    """Best local alignment: score as a share of a full match, the words that match, and the passage's word where it ends.
 
-    A match counts 2; a changed, dropped or inserted word costs 1.
+    A match counts 2; a changed, dropped or inserted word costs 1. Of alignments with equal scores, more matches win.
     """
     if not len(passage) or not len(item):
-        return 0.0, 0
-    slope = np.arange(1, len(passage) + 1)
+        return 0.0, 0, 0
+    slope = np.arange(1, len(passage) + 1) * _ONE
     above, best, end = np.zeros(len(passage), np.int64), 0, 0
-    for word in item:
-        diagonal = np.concatenate([[0], above[:-1]]) + np.where(passage == word, 2, -1)
-        here = np.maximum(np.maximum(diagonal, above - 1), 0)
+    for word in item:  # scores are counted in units of _ONE, matches in units of 1
+        diagonal = np.concatenate([[0], above[:-1]]) + np.where(passage == word, 2 * _ONE + 1, -_ONE)
+        here = np.maximum(np.maximum(diagonal, above - _ONE), 0)
         above = np.maximum.accumulate(here + slope) - slope  # gaps along the passage
         if (top := int(above.max())) > best:
             best, end = top, int(above.argmax())
-    return best / (2 * len(item)), end
+    return best // _ONE / (2 * len(item)), best % _ONE, end
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +81,7 @@ def _passages(bitmap: bytes, around: int):
                     keys.append(w.first + row[a])
                     starts.append(first - w.bounds[row[a]])
                     words.append(w.hashes[first:last].tobytes())
-                    seeds.append(np.unique(g[hits[a:b]]).view(np.int64))
+                    seeds.append(g[hits[a:b]].view(np.int64))
                 columns = [batch["key"].take(pa.array(keys)), pa.array(starts, pa.int64()), pa.array(words, pa.binary()), pa.array(seeds, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "start", "words", "seeds"])
 
@@ -91,9 +96,13 @@ def _aligned(least: float):
             rows, found = [], []
             for row, (p, i) in enumerate(zip(batch["words"], batch["item"])):
                 passage, item = np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(i.as_buffer(), np.uint64)
-                if np.isin(item, passage).sum() / len(item) >= least and (best := align(passage, item))[0] >= least:
+                words = min(LEAST_WORDS, len(item))
+                if np.isin(item, passage).sum() < max(least * len(item), words):
+                    continue
+                similarity, matches, end = align(passage, item)
+                if similarity >= least and matches >= words:
                     rows.append(row)
-                    found.append(best)
+                    found.append((similarity, end))
             there = pa.array(rows, pa.int64())
             columns = [batch["passage"].take(there), batch["item_id"].take(there), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["passage", "item_id", "similarity", "end"])
@@ -101,12 +110,30 @@ def _aligned(least: float):
     return aligned
 
 
+def candidate_pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(passage, item_id) to be aligned, from ``passages`` (passage, seeds in order) and ``seeds`` (item_id, seed, needed).
+
+    A passage is looked up by all its seeds of few items, and in each run of ``STRETCH`` seeds by that which makes the fewest pairs. A
+    passage with fewer seeds than ``needed`` can't hold the item: one common phrase alone joins nothing.
+    """
+    places = passages.select("passage", F.size("seeds").alias("held"), F.posexplode("seeds").alias("at", "seed"))
+    held_by = places.groupBy("seed").agg(F.count("*").alias("texts")).join(seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed")
+    costs = places.join(held_by.select("seed", "items", (F.col("texts") * F.col("items")).alias("pairs")), "seed")
+    run = Window.partitionBy("passage").orderBy("at").rowsBetween(Window.currentRow, STRETCH - 1)
+    last = F.greatest(F.col("held") - STRETCH, F.lit(0))  # later runs are parts of this one
+    rarest = F.when(F.col("at") <= last, F.min(F.struct("pairs", "seed")).over(run)["seed"])
+    own = F.when(F.col("items") <= FEW_ITEMS, F.col("seed"))
+    looked_up = costs.select("passage", "held", F.array_compact(F.array(rarest, own)).alias("chosen")).select("passage", "held", F.explode("chosen").alias("seed")).distinct()
+    return looked_up.join(seeds, (looked_up.seed == seeds.seed) & (F.col("held") >= F.col("needed"))).select("passage", "item_id").distinct()
+
+
 def find_leaks(texts: DataFrame, items: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """(key, item_id, similarity, end_word): test items found in texts, the best place for each pair.
 
     ``texts`` has key and text, ``items`` has item_id and text. Words are runs of letters and digits, in any case. Null and
     empty texts hold nothing; items of fewer words than a seed have no seeds and are never found. Repeated rows give
-    one result for each key and item. A copy counts as long as three words in a row are left of it.
+    one result for each key and item. A copy counts if it has eight of the item's words in order, or all of a shorter item's, and is at
+    least half the item by score. It is missed if less than two runs of three words are left of it.
     """
     spark = texts.sparkSession
     ensure_on_workers(spark)
@@ -114,7 +141,7 @@ def find_leaks(texts: DataFrame, items: DataFrame, least: float = LEAST_SIMILARI
     item_id = items.schema["item_id"].dataType.simpleString()
     items.select("item_id", "text").mapInArrow(_words_of, f"item_id {item_id}, item binary, seeds array<bigint>").write.parquet(f"{path}/items")
     items = spark.read.parquet(f"{path}/items")
-    seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = items.select("item_id", F.least(F.size("seeds"), F.lit(2)).alias("needed"), F.explode(F.array_distinct("seeds")).alias("seed"))
 
     # unsigned remainder of the seed, as the scan takes it
     place = F.col("seed").bitwiseAND(FILTER_BITS - 1)
@@ -129,7 +156,7 @@ def find_leaks(texts: DataFrame, items: DataFrame, least: float = LEAST_SIMILARI
     passages = spark.read.parquet(f"{path}/passages")
     passages.select("passage", "words", "seeds").dropDuplicates(["passage"]).write.parquet(f"{path}/different")
     different = spark.read.parquet(f"{path}/different")
-    pairs = different.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item_id").distinct()
+    pairs = candidate_pairs(different.select("passage", "seeds"), seeds)
     pairs = pairs.join(different.select("passage", "words"), "passage")
     pairs = pairs.join(items.select(F.col("item_id").alias("i"), "item").distinct(), F.col("item_id").eqNullSafe(F.col("i")))
     scored = pairs.select("passage", "words", "item_id", "item").mapInArrow(_aligned(least), f"passage binary, item_id {item_id}, similarity double, end bigint")

@@ -191,6 +191,41 @@ def test_repeated_edited_copies_of_a_test_item_are_found(spark):
     assert {r.key: r.end_word for r in found.collect()} == {0: 22, **dict.fromkeys(range(1, 7), 22), 7: 31}
 
 
+def test_texts_that_share_a_phrase_hold_no_test_item(spark):
+    texts = [(1, "nobody knows what is the matter with this old clock"), (2, "Now: what is the capital of France? Paris."), (3, "what is the capital of lovely France")]
+    items = [(1, "what is the capital of france"), (2, "is the matter")]
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "key int, text string"), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.key, r.item_id) for r in found} == {(1, 2), (2, 1), (3, 1)}
+
+
+def test_a_common_phrase_makes_few_pairs(spark):
+    items = [(i, 2, s) for i in range(300) for s in (0, 1000 + i)]
+    passages = [(i, [0]) for i in range(300)] + [(1000 + i, [0, 1000 + i]) for i in range(300)]
+    pairs = decontamination.candidate_pairs(spark.createDataFrame(passages, "passage int, seeds array<long>"), spark.createDataFrame(items, "item_id int, needed int, seed long"))
+    assert {tuple(r) for r in pairs.collect()} == {(1000 + i, i) for i in range(300)}
+
+
+def test_edited_items_are_found_as_by_brute_force(spark):
+    draw = random.Random(31)
+    items = [(i, " ".join(sentence(500 + i % 35, draw.choice([3, 6, 9, 20, 45])))) for i in range(60)]
+    texts = []
+    for key in range(150):
+        own = items[key % 60][1].split()
+        changed = [draw.choice(["", "odd", "two new"]) if draw.random() < key % 4 / 12 else w for w in own]
+        texts.append((key, " ".join([*sentence(900 + key, 30), *changed, *sentence(2000 + key, 30)])))
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "key int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    number = {w: i for i, w in enumerate({w for _, t in [*items, *texts] for w in t.split()})}
+    split = lambda rows: [(i, np.array([number[w] for w in t.split()])) for i, t in rows]
+    expected = set()
+    for key, text in split(texts):
+        for item_id, item in split(items):
+            similarity, words, _ = decontamination.align(text, item)
+            if similarity >= 0.5 and words >= min(8, len(item)):
+                expected.add((key, item_id))
+    pairs = {(r.key, r.item_id) for r in found.collect()}
+    assert pairs <= expected and len(pairs) >= 0.97 * len(expected) > 100
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark):
     # "grimble" and "snorf" stand for abuse in these invented texts
     say = lambda i: " ".join(sentence(i, 60) + (["Grimble,"] if i % 4 == 0 else []) + (["snorf"] if i % 8 == 0 else []))
