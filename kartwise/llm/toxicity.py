@@ -8,11 +8,12 @@ share of documents differs most between the two classes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ TRAINING_DOCUMENTS = 20_000
 # Words that a model weighs, and how many standard errors a word's shares must differ.
 MOST_WORDS, LEAST_Z = 512, 5.0
 FOLDS, RIDGE = 3, 1.0
+# Training texts that are turned into numbers at once.
+BLOCK = 1024
 
 _UPPER = np.array([chr(b).isupper() and b < 128 for b in range(256)])
 _MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
@@ -55,14 +58,27 @@ def letter_shares(column: pa.Array) -> np.ndarray:
     return out
 
 
-def _fit(x: np.ndarray, y: np.ndarray, free: int) -> np.ndarray:
-    """Logistic regression by Newton steps; the last ``free`` columns are hardly shrunk."""
-    w = np.zeros(x.shape[1])
+def _blocks(n: int, size: int = BLOCK) -> Iterator[slice]:
+    return (slice(i, min(i + size, n)) for i in range(0, n, size))
+
+
+def _fit(present: np.ndarray, others: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton steps on 0/1 columns and ``others``, whose weights are hardly shrunk.
+
+    Rows are made into numbers a block at a time, so that the driver never holds them all as such.
+    """
+    free = others.shape[1]
+    w = np.zeros(present.shape[1] + free)
     shrink = np.full(len(w), RIDGE)
     shrink[-free:] = 1e-3
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(shrink), x.T @ (y - p) - shrink * w)
+        curve, slope = np.diag(shrink), -shrink * w
+        for rows in _blocks(len(y)):
+            x = np.hstack([present[rows], others[rows]])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            curve += (x * (p * (1 - p))[:, None]).T @ x
+            slope += x.T @ (y[rows] - p)
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -70,42 +86,59 @@ def _fit(x: np.ndarray, y: np.ndarray, free: int) -> np.ndarray:
 
 
 class Sample:
-    """Training texts as distinct word numbers."""
-
-    def __init__(self, words: Sequence[np.ndarray], others: np.ndarray):
-        self.others = others
-        self.row = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        self.vocabulary, self.word = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]), return_inverse=True)
+    """Training texts as distinct word numbers; text i has the next ``sizes[i]`` of the ``words``."""
+
+    def __init__(self, words: np.ndarray, sizes: np.ndarray):
+        self.texts = len(sizes)
+        self.row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.vocabulary = np.unique(words)
+        self.word = np.empty(len(words), np.int32)
+        for part in _blocks(len(words), 1 << 18):
+            self.word[part] = np.searchsorted(self.vocabulary, words[part])
+
+    def count(self, rows: np.ndarray) -> np.ndarray:
+        """How many of the marked texts have each word."""
+        total = np.zeros(len(self.vocabulary), np.int64)
+        for part in _blocks(len(self.word), 1 << 18):
+            found = np.bincount(self.word[part][rows[self.row[part]]])
+            total[: len(found)] += found
+        return total
 
     def link(self, y: np.ndarray, train: np.ndarray, others: np.ndarray) -> Link:
         """Fit one category on the rows that ``train`` marks."""
-        count = lambda rows: np.bincount(self.word[rows[self.row]], minlength=len(self.vocabulary))
         yes, no = train & (y == 1), train & (y == 0)
         n1, n0 = max(yes.sum(), 1), max(no.sum(), 1)
-        a, b = count(yes), count(no)
+        a, b = self.count(yes), self.count(no)
         share = (a + b) / (n1 + n0)
         z = np.abs(a / n1 - b / n0) / np.sqrt(np.maximum(share * (1 - share) * (1 / n1 + 1 / n0), 1e-12))
         best = np.sort(np.argsort(-z, kind="stable")[:MOST_WORDS])
         best = best[z[best] >= LEAST_Z]
-        w = _fit(np.hstack([self.present(best), others])[train], y[train], others.shape[1])
+        w = _fit(self.present(best)[train], others[train], y[train])
         return Link(self.vocabulary[best], w[: len(best)], w[len(best) :])
 
     def present(self, best: np.ndarray) -> np.ndarray:
-        place = np.full(len(self.vocabulary), -1)
+        place = np.full(len(self.vocabulary), -1, np.int32)
         place[best] = np.arange(len(best))
-        there = place[self.word] >= 0
-        out = np.zeros((len(self.others), len(best)))
-        out[self.row[there], place[self.word[there]]] = 1
+        out = np.zeros((self.texts, len(best)), bool)
+        for part in _blocks(len(self.word), 1 << 18):
+            column = place[self.word[part]]
+            out[self.row[part][column >= 0], column[column >= 0]] = True
         return out
 
     def score(self, link: Link, others: np.ndarray) -> np.ndarray:
-        return link.score(self.present(np.searchsorted(self.vocabulary, link.words)), others)
+        present = self.present(np.searchsorted(self.vocabulary, link.words))
+        return np.concatenate([np.zeros(0), *(link.score(present[rows], others[rows]) for rows in _blocks(self.texts))])
 
 
-def fit_chain(words: Sequence[np.ndarray], others: np.ndarray, labels: np.ndarray) -> list[Link]:
-    """A model for each column of ``labels``; row i has the distinct hashes ``words[i]``."""
-    sample, chain = Sample(words, others), []
-    fold, everything = np.arange(len(others)) % FOLDS, np.ones(len(others), bool)
+def fit_chain(words: np.ndarray, sizes: np.ndarray, others: np.ndarray, labels: np.ndarray) -> list[Link]:
+    """A model for each column of ``labels``; text i has the next ``sizes[i]`` distinct hashes of ``words``.
+
+    Texts with the same words are in one fold, so that no model is asked about a copy of what it has seen.
+    """
+    sample, chain = Sample(words, sizes), []
+    ends = np.cumsum(sizes)
+    fold = np.array([int(words[e - n : e].sum(dtype=np.uint64)) % FOLDS for e, n in zip(ends, sizes)], int)
+    everything = np.ones(len(others), bool)
     for y in labels.T:
         chain.append(sample.link(y, everything, others))
         unseen = np.zeros(len(y))
@@ -152,9 +185,16 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], m
         return pa.array(list(letter_shares(texts)), pa.list_(pa.float64()))
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    rows = texts.select("doc_id", *categories, words("text").alias("words"), shares("text").alias("shares")).toArrow().sort_by("doc_id").to_pydict()
-    y = np.array([rows[c] for c in categories], float).T.reshape(-1, len(categories))
-    return fit_chain([np.frombuffer(w, np.uint64) for w in rows["words"]], np.array(rows["shares"]).reshape(-1, 3), y)
+    return fit_chain(*_training_rows(texts.select("doc_id", F.array(*categories).alias("labels"), words("text").alias("words"), shares("text").alias("shares")).toArrow(), len(categories)))
+
+
+def _training_rows(rows: pa.Table, categories: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``fit_chain`` takes, in the order of doc_id; the table may go then."""
+    order = pc.sort_indices(rows["doc_id"]).to_pylist()
+    found = [np.frombuffer(rows["words"][i].as_buffer(), np.uint64) for i in order]
+    sizes = np.array([len(w) for w in found], np.int64)
+    several = lambda column, width: np.array([rows[column][i].as_py() for i in order], float).reshape(-1, width)
+    return np.concatenate([*found, np.zeros(0, np.uint64)]), sizes, several("shares", 3), several("labels", categories)
 
 
 def probabilities(text: str | Column, chain: Sequence[Link]) -> Column:
