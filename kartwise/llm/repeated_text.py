@@ -23,6 +23,7 @@ from kartwise.llm.words import mix, powers, row_chunks, text_buffers
 LENGTH, TRIGGER = 200, 32
 # Phrases compared at once, in bytes; a trigger's phrases stay together.
 COMPARED_BYTES = 1 << 19
+CUT_ROWS = 256
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -183,7 +184,8 @@ def kept_bytes(raw: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 def _without(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # texts with their phrases are made into objects a few rows at a time
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
             kept, spans = [], []
             for text, found, runs in zip(*(batch[c].to_pylist() for c in ("text", "phrases", "runs"))):
                 sure = [(p["start"], p["start"] + p["count"] + length - 1) for p in found if not p["differs"]]
