@@ -33,6 +33,13 @@ def test_customers_are_cleaned_without_other_sheets(spark, small, scratch):
     assert cleaning.clean_customers(spark, scratch).count() == cleaning.clean_customers(spark, small).count()
 
 
+def test_preview_reads_only_the_view_s_sheets(spark, small, scratch):
+    for name in ("raw_orders", "raw_marketing"):
+        os.symlink(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    expected = sorted(views.vw_business_summary(spark, small).collect(), key=lambda r: (r.order_date is None, r.order_date))[:10]
+    assert views.preview_view(spark, scratch).collect() == expected
+
+
 def test_names_come_from_the_sheet(spark, small, scratch):
     for name in os.listdir(small):
         if name.startswith("raw_") and name != "raw_products.parquet":
