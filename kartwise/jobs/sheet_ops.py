@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kartwise.config import new_run_dir
 from kartwise.functions import number_double, time_text, whole_number
 from kartwise.operators import dedup, keys, profile, rows
-from kartwise.plans.cleaning import CleanResult, clean_dataset, parent_key_sets
+from kartwise.plans.cleaning import clean_dataset, parent_key_sets
 from kartwise.plans.stored import cleaned_tables
 from kartwise.sinks.store import TableStore, conform_to_stored, format_datetimes_as_text, round_integers_for_store
 from kartwise.sources.raw import SheetSet, read_sheet, sheet_path
@@ -109,13 +109,9 @@ def profile_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name in ("order_items", "feedback"):
         spec = DATASETS[name]
-        result: CleanResult = clean_dataset(sheets[name], spec, parent_key_sets(sheets, spec))
-        parts.append(
-            result.checked.where(F.col(keys.ORPHAN_COLUMN).isNotNull())
-            .groupBy(F.col(keys.ORPHAN_COLUMN).alias("column_name"))
-            .agg(F.count(F.lit(1)).alias("orphans"))
-            .select(F.lit(spec.sheet).alias("table_name"), "column_name", "orphans")
-        )
+        orphans = clean_dataset(sheets[name], spec, parent_key_sets(sheets, spec)).rejects().where("reason = 'orphan'")
+        counts = orphans.groupBy(F.col("column").alias("column_name")).agg(F.count("*").alias("orphans"))
+        parts.append(counts.select(F.lit(spec.sheet).alias("table_name"), "column_name", "orphans"))
     return parts[0].unionByName(parts[1])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartwise.operators.rows import data_columns
@@ -20,6 +20,16 @@ from kartwise.specs import ORDER_COL
 COPIES = "copies"
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits of a row's SHA-256: equal for rows equal in all ``columns`` (null equal to null), and for no others.
+
+    Each value goes in behind its length, so no two different rows are hashed as the same text.
+    """
+    text = [F.col(c).cast("string") for c in columns]
+    cells = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]
+    return F.substring(F.unhex(F.sha2(F.concat(*cells), 256)), 1, 16)
+
+
 def exact_copy_groups(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """One row per distinct data row: its values, its first sheet row and the group size."""
     cols = data_columns(df, order_col)

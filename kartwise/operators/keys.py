@@ -48,10 +48,6 @@ def with_key_stats(df: DataFrame, key: str, order_col: str = ORDER_COL) -> DataF
     return with_stats.unionByName(nulls)
 
 
-def is_key_survivor(key: str, order_col: str = ORDER_COL):
-    return F.col(key).isNotNull() & (F.col(order_col) == F.col(KEY_FIRST))
-
-
 def is_key_violation(key: str):
     return F.col(key).isNull() | (F.col(KEY_ROWS) > 1)
 
@@ -69,28 +65,28 @@ def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
+def look_up(df: DataFrame, column: str, table: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
+    """Add the other columns of ``table``, whose first column is its unique key; null where it lacks a row's ``column``.
+
+    Null keys never match. They travel under their sheet row instead, so they spread over all tasks.
+    """
+    key, *rest = table.columns
+    table = table.select(F.col(key).alias("_looked_up"), *rest)
+    match = (F.coalesce(F.col(column), F.col(order_col)) == F.col("_looked_up")) & F.col(column).isNotNull()
+    return df.join(table, match, "left").drop("_looked_up")
+
+
 def check_foreign_keys(df: DataFrame, checks: Sequence[tuple[str, KeySet]]) -> DataFrame:
     """Mark each row with the first foreign-key column it fails, in checking order.
 
     Adds ``_orphan_column``: null for rows whose every key names a parent, else the first
-    failing column. A null key fails. Rows that failed an earlier check are not joined again.
+    failing column. A null key fails. Each key is one left join, so ``df`` is read once.
     """
-    failed = df.where(F.lit(False)).withColumn(ORPHAN_COLUMN, F.lit(None).cast("string"))
-    passing = df
-    for column, parents in checks:
-        if column not in df.columns:
-            continue
-        hit = "_fk_hit"
-        marker = parents.for_join(column).withColumn(hit, F.lit(True))
-        nonnull = passing.where(F.col(column).isNotNull()).join(marker, column, "left")
-        misses = nonnull.where(F.col(hit).isNull()).drop(hit)
-        nulls = passing.where(F.col(column).isNull())
-        failed = failed.unionByName(
-            misses.unionByName(nulls).withColumn(ORPHAN_COLUMN, F.lit(column))
-        )
-        passing = nonnull.where(F.col(hit)).drop(hit)
-    kept = passing.withColumn(ORPHAN_COLUMN, F.lit(None).cast("string"))
-    return kept.unionByName(failed).select(*df.columns, ORPHAN_COLUMN)
+    out, failures = df, [F.lit(None).cast("string")]
+    for i, (column, parents) in enumerate((c, p) for c, p in checks if c in df.columns):
+        out = look_up(out, column, parents.for_join(column).withColumn(f"_found_{i}", F.lit(True)))
+        failures.insert(i, F.when(F.col(f"_found_{i}").isNull(), F.lit(column)))
+    return out.select(*df.columns, F.coalesce(*failures).alias(ORPHAN_COLUMN))
 
 
 def keep_valid(df: DataFrame, checks: Sequence[tuple[str, KeySet]]) -> DataFrame:

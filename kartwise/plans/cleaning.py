@@ -1,16 +1,17 @@
 """Cleaning one dataset, and all six in dependency order.
 
-The plan for one dataset:
-
-1. drop blank rows (every data column null);
-2. reduce exact copies (raw values, null equal to null) to their first row;
-3. for keyed datasets, attach each row's key statistics (first sheet row, rows per key);
-4. keep the first row per non-null key, trim text and parse typed columns;
-5. check foreign keys against the cleaned parents, in order, the first failure winning;
-6. normalise sentiment and title-case city.
-
-Steps 1-3 form the *stage*: every output (cleaned rows, reject log, counters) derives from it,
-so a job materialises it once (``stage_hook``) instead of recomputing it per output.
+Rules for one dataset, in this order:
+
+1. blank rows (every data column null) go;
+2. of exact copies (raw values, null equal to null) the first row stays;
+3. of rows that share a key the first stays, and rows without a key go;
+4. rows whose foreign keys name no cleaned parent go, the first failing key being logged;
+5. the rest has its text trimmed and its columns typed, sentiment spelled alike and cities in title case.
+
+Rules 2-4 need only a digest of each row and its keys, so they run on those narrow columns and
+leave *marks*: one row for each sheet row with anything to report, with its reasons and the cause
+of its removal. The reject log and the counters come from the marks, and the cleaned table is the
+sheet without the removed rows. Whole rows are therefore written once.
 """
 
 from __future__ import annotations
@@ -31,24 +32,8 @@ from kartwise.functions.parse import (
     whole_of_exact,
 )
 from kartwise.functions.text import normalize_sentiment_of_trimmed
-from kartwise.operators.dedup import (
-    COPIES,
-    exact_copy_groups,
-    first_per_key,
-    first_per_non_null_key,
-    null_safe_match,
-)
-from kartwise.operators.keys import (
-    KEY_FIRST,
-    KEY_ROWS,
-    ORPHAN_COLUMN,
-    KeySet,
-    check_foreign_keys,
-    is_key_survivor,
-    is_key_violation,
-    keep_valid,
-    with_key_stats,
-)
+from kartwise.operators.dedup import COPIES, exact_copy_groups, first_per_key, first_per_non_null_key, row_digest
+from kartwise.operators.keys import ORPHAN_COLUMN, KeySet, check_foreign_keys, keep_valid, look_up
 from kartwise.operators.rows import all_null
 from kartwise.specs import DATASETS, ORDER_COL, DatasetSpec
 
@@ -57,6 +42,8 @@ Hook = Callable[[DataFrame], DataFrame]
 REJECT_COLUMNS = ("dataset", "reason", "column", ORDER_COL)
 COUNTER_COLUMNS = ("dataset", "metric", "column", "value")
 
+DIGEST, CAUSE, REASONS, KEY_FIRST = "digest", "cause", "reasons", "_key_first"
+
 
 def _identity(df: DataFrame) -> DataFrame:
     return df
@@ -104,144 +91,108 @@ def typed_frame(df: DataFrame, spec: DatasetSpec, keep: Iterable[str] = ()) -> D
 class CleanResult:
     spec: DatasetSpec
     raw: DataFrame
-    stage: DataFrame  # distinct raw rows with copy counts and key statistics
-    checked: DataFrame  # typed key survivors, with the first failing foreign key (or null)
+    marks: DataFrame  # sheet rows with something to report: reasons, and the cause of removal or null
     data: DataFrame  # the cleaned rows
 
-    @property
-    def name(self) -> str:
-        return self.spec.name
-
-    @property
-    def key(self) -> str | None:
-        return self.spec.key[0] if self.spec.key else None
-
-    # -- logs ---------------------------------------------------------------------------
-
     def rejects(self) -> DataFrame:
         """One row per rejected or flagged raw row and reason: copies, key violations, orphans."""
-        cols = self.spec.data_columns
-        nonblank = self.raw.where(~all_null(cols)).alias("r")
-        groups = self.stage.where(F.col(COPIES) > 1).select(*cols).alias("g")
-        copies = nonblank.join(groups, null_safe_match(nonblank, groups, cols), "left_semi")
-        parts = [self._log(copies, "duplicate_row", F.lit(None).cast("string"))]
-        if self.key:
-            violations = self.stage.where(is_key_violation(self.key))
-            parts.append(self._log(violations, "key_violation", F.lit(self.key)))
-        if self.spec.foreign_keys:
-            orphans = self.checked.where(F.col(ORPHAN_COLUMN).isNotNull())
-            parts.append(self._log(orphans, "orphan", F.col(ORPHAN_COLUMN)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _log(self, df: DataFrame, reason: str, column: Column) -> DataFrame:
-        return df.select(
-            F.lit(self.name).alias("dataset"),
-            F.lit(reason).alias("reason"),
-            column.alias("column"),
-            F.col(ORDER_COL),
+        return self.marks.select(ORDER_COL, F.explode(REASONS).alias("r")).select(
+            F.lit(self.spec.name).alias("dataset"), "r.reason", "r.column", ORDER_COL
         )
 
-    def schema_errors(self) -> DataFrame:
-        """One row per cleaned row and checked column whose typed value is null."""
+    def schema_errors(self, *values: str) -> DataFrame:
+        """One row per cleaned row and checked column whose typed value is null, with the row's ``values``."""
         checks = F.array_compact(
             F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in self.spec.schema_checked])
         )
         return self.data.select(
-            F.lit(self.name).alias("dataset"), F.explode(checks).alias("column"), F.col(ORDER_COL)
+            F.lit(self.spec.name).alias("dataset"), F.explode(checks).alias("column"), ORDER_COL, *values
         )
 
-    # -- counters -----------------------------------------------------------------------
-
     def counters(self) -> DataFrame:
-        """Cleaning counters as (dataset, metric, column, value) rows, from three small aggregates."""
-        cols = self.spec.data_columns
-        raw_stats = self.raw.agg(
-            F.count(F.lit(1)).alias("rows_in"), F.count_if(all_null(cols)).alias("empty_rows")
-        )
-        parts = [
-            self._metrics(raw_stats, [("rows_in", None), ("empty_rows", None)]),
-        ]
-        stage_aggs = [(F.coalesce(F.sum(COPIES), F.lit(0)) - F.count(F.lit(1))).alias("duplicate_rows")]
-        stage_metrics: list[tuple[str, str | None]] = [("duplicate_rows", None)]
-        if self.key:
-            k = self.key
-            null_keys = F.count_if(F.col(k).isNull())
-            distinct_keys = F.count_if(is_key_survivor(k)) + F.when(null_keys > 0, 1).otherwise(0)
-            stage_aggs += [
-                null_keys.alias("null_keys"),
-                (F.count(F.lit(1)) - distinct_keys).alias("duplicate_keys"),
-            ]
-            stage_metrics += [("null_keys", k), ("duplicate_keys", k)]
-        if not self.spec.foreign_keys:
-            survivors = F.count_if(is_key_survivor(self.key)) if self.key else F.count(F.lit(1))
-            stage_aggs.append(survivors.alias("rows_out"))
-            stage_metrics.append(("rows_out", None))
-        parts.append(self._metrics(self.stage.agg(*stage_aggs), stage_metrics))
-        if self.spec.foreign_keys:
-            fk_cols = [c for c, _ in self.spec.foreign_keys]
-            fk_stats = self.checked.agg(
-                *[F.count_if(F.col(ORPHAN_COLUMN) == c).alias(f"orphans_{c}") for c in fk_cols],
-                F.count_if(F.col(ORPHAN_COLUMN).isNull()).alias("rows_out"),
-            )
-            metrics = [(f"orphans_{c}", c) for c in fk_cols] + [("rows_out", None)]
-            parts.append(self._metrics(fk_stats, metrics))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.where((F.col("metric") != "orphans") | (F.col("value") > 0))
-
-    def _metrics(self, stats: DataFrame, metrics: list[tuple[str, str | None]]) -> DataFrame:
+        """Cleaning counters as (dataset, metric, column, value) rows, from the sheet's size and the marks."""
+        blank = F.count_if(all_null(self.spec.data_columns))
+        rows = F.count(F.lit(1))
+        of_sheet = [("rows_in", None, rows), ("empty_rows", None, blank), ("rows_out", None, rows - blank)]
+        caused = lambda cause: F.count_if(F.col(CAUSE) == cause)
+        of_marks = [("duplicate_rows", None, caused("copy")), ("rows_out", None, -F.count(CAUSE))]
+        for key in self.spec.key:
+            # rows without a key count as sharing one
+            shared = caused("repeated_key") + F.greatest(caused("null_key") - 1, F.lit(0))
+            of_marks += [("null_keys", key, caused("null_key")), ("duplicate_keys", key, shared)]
+        for column, _ in self.spec.foreign_keys:
+            orphan = F.exists(REASONS, lambda r: (r["reason"] == "orphan") & (r["column"] == column))
+            of_marks.append(("orphans", column, F.count_if(orphan)))
+        parts = self._metrics(self.raw, of_sheet).unionByName(self._metrics(self.marks, of_marks))
+        totals = parts.groupBy("dataset", "metric", "column").agg(F.sum("value").alias("value"))
+        return totals.where((F.col("metric") != "orphans") | (F.col("value") > 0))
+
+    def _metrics(self, df: DataFrame, metrics: list[tuple[str, str | None, Column]]) -> DataFrame:
+        stats = df.agg(*[value.cast("long").alias(f"m{i}") for i, (_, _, value) in enumerate(metrics)])
         entries = [
-            F.struct(
-                F.lit(m.split("_")[0] if m.startswith("orphans_") else m).alias("metric"),
-                F.lit(c).cast("string").alias("column"),
-                F.col(m).cast("long").alias("value"),
-            )
-            for m, c in metrics
+            F.struct(F.lit(m).alias("metric"), F.lit(c).cast("string").alias("column"), F.col(f"m{i}").alias("value"))
+            for i, (m, c, _) in enumerate(metrics)
         ]
-        return stats.select(F.explode(F.array(*entries)).alias("m")).select(
-            F.lit(self.name).alias("dataset"), "m.metric", "m.column", "m.value"
-        )
+        return stats.select(F.lit(self.spec.name).alias("dataset"), F.inline(F.array(*entries)))
+
+
+def _reason(reason: str, column: Column) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), column.cast("string").alias("column"))
+
+
+def mark_rows(narrow: DataFrame, groups: DataFrame, spec: DatasetSpec, checks: list[tuple[str, KeySet]]) -> DataFrame:
+    """(sheet_row, cause, reasons) of all rows with something to report.
+
+    ``narrow`` has each row's digest; ``groups`` has each digest's first row, number of copies and keys.
+    """
+    rows, violation, cause = groups, F.lit(False), F.lit(None).cast("string")
+    if spec.key:
+        key = F.col(spec.key[0])
+        holders = groups.where(key.isNotNull()).groupBy(key.alias("k")).agg(F.min(ORDER_COL).alias(KEY_FIRST), F.count("*").alias("n"))
+        rows = look_up(rows, spec.key[0], holders.where("n > 1").drop("n"))
+        violation = key.isNull() | F.col(KEY_FIRST).isNotNull()
+        cause = F.when(key.isNull(), "null_key").when(F.col(KEY_FIRST) != F.col(ORDER_COL), "repeated_key")
+    rows = check_foreign_keys(rows, checks)
+    rows = rows.withColumn(CAUSE, F.coalesce(cause, F.when(F.col(ORPHAN_COLUMN).isNotNull(), "orphan")))
+    copied = _reason("duplicate_row", F.lit(None))
+    reasons = F.array_compact(F.array(
+        F.when(F.col(COPIES) > 1, copied),
+        F.when(violation, _reason("key_violation", F.lit(spec.key[0] if spec.key else None))),
+        F.when(F.col(CAUSE) == "orphan", _reason("orphan", F.col(ORPHAN_COLUMN))),
+    ))
+    firsts = rows.select(ORDER_COL, CAUSE, reasons.alias(REASONS)).where(F.size(REASONS) > 0)
+    repeated = groups.where(F.col(COPIES) > 1).select(DIGEST, F.col(ORDER_COL).alias("first_row"))
+    later = narrow.select(ORDER_COL, DIGEST).join(repeated, DIGEST).where(F.col(ORDER_COL) != F.col("first_row"))
+    return firsts.unionByName(later.select(ORDER_COL, F.lit("copy").alias(CAUSE), F.array(copied).alias(REASONS)))
 
 
 def clean_dataset(
     raw: DataFrame,
     spec: DatasetSpec | str,
     parents: Mapping[str, KeySet] | None = None,
-    stage_hook: Hook = _identity,
-    checked_hook: Hook = _identity,
+    groups_hook: Hook = _identity,
+    marks_hook: Hook = _identity,
 ) -> CleanResult:
     """Build the cleaning plan of one dataset.
 
     ``parents`` maps each foreign-key column to the parent's cleaned key set; columns without
-    an entry are not checked. The hooks let a job materialise the shared intermediate results
-    (for example with ``DataFrame.checkpoint``); the default keeps everything lazy.
+    an entry are not checked. The hooks let a job write the two narrow intermediate results,
+    groups of copies and marks, and read them back; the default keeps everything lazy.
     """
     if isinstance(spec, str):
         spec = DATASETS[spec]
     cols = spec.data_columns
-    nonblank = raw.where(~all_null(cols))
-    stage = exact_copy_groups(nonblank.select(*cols, ORDER_COL))
-    if spec.key:
-        stage = with_key_stats(stage, spec.key[0])
-    else:
-        stage = stage.withColumn(KEY_FIRST, F.lit(None).cast("long")).withColumn(
-            KEY_ROWS, F.lit(None).cast("long")
-        )
-    stage = stage_hook(stage)
-    survivors = stage.where(is_key_survivor(spec.key[0])) if spec.key else stage
-    typed = typed_frame(survivors, spec)
     checks = [(c, parents[c]) for c, _ in spec.foreign_keys if parents and c in parents]
-    if checks:
-        checked = checked_hook(check_foreign_keys(typed, checks))
-        data = checked.where(F.col(ORPHAN_COLUMN).isNull()).select(*cols, ORDER_COL)
-    else:
-        checked = typed.withColumn(ORPHAN_COLUMN, F.lit(None).cast("string"))
-        data = typed
-    return CleanResult(spec=spec, raw=raw, stage=stage, checked=checked, data=data)
+    nonblank = raw.where(~all_null(cols)).select(*cols, ORDER_COL)
+    keys = [*spec.key, *(c for c, _ in checks)]
+    narrow = nonblank.select(ORDER_COL, row_digest(cols).alias(DIGEST), *keys)
+    # copies are equal in every column, so any of them has the group's keys
+    groups = groups_hook(narrow.groupBy(DIGEST).agg(
+        F.min(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias(COPIES), *[F.max(c).alias(c) for c in keys]
+    ))
+    marks = marks_hook(mark_rows(narrow, groups, spec, checks))
+    removed = marks.where(F.col(CAUSE).isNotNull()).select(ORDER_COL)
+    return CleanResult(spec, raw, marks, typed_frame(nonblank.join(removed, ORDER_COL, "left_anti"), spec))
 
 
 def parent_key_set_from_sheet(raw_parent: DataFrame, key: str) -> KeySet:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from kartwise.operators.dedup import first_per_key
+from kartwise.jobs.cleaning import run_clean
+from kartwise.operators.dedup import first_per_key, row_digest
 from kartwise.operators.keys import KeySet, orphans
 from kartwise.operators.profile import quality_report
 from kartwise.plans.cleaning import clean_dataset
@@ -114,7 +115,6 @@ def test_same_survivors_at_any_partition_count(spark, small):
 
 
 def test_cleaned_keys_are_unique_and_not_null(spark, odd):
-    from kartwise.jobs.cleaning import run_clean
     from kartwise.specs import CLEAN_ORDER, DATASETS
 
     runs = run_clean(spark, odd, CLEAN_ORDER)
@@ -127,3 +127,38 @@ def test_cleaned_keys_are_unique_and_not_null(spark, odd):
     items = runs["order_items"].data
     assert items.join(runs["orders"].data, "order_id", "left_anti").count() == 0
     assert items.join(runs["products"].data, "product_id", "left_anti").count() == 0
+
+
+def test_one_row_may_have_several_reasons(spark):
+    # Made-up feedback: 1 and 2 are copies without a known order, 3 shares their key, 4 and 5 have none.
+    said = ("5", "fine", "App", "positive", "2024-01-05")
+    rows = [(7, 99, 1, *said, 1), (7, 99, 1, *said, 2), (7, 10, 1, *said, 3), (None, 10, 1, *said, 4), (None, 10, None, *said, 5), (8, 10, None, *said, 6), (9, 10, 1, *said, 7)]
+    parents = {"order_id": KeySet(spark.createDataFrame([(10,)], "order_id bigint")), "customer_id": KeySet(spark.createDataFrame([(1,)], "customer_id bigint"))}
+    result = clean_dataset(spark.createDataFrame(rows, FEEDBACK.raw_schema), FEEDBACK, parents)
+    assert [r.sheet_row for r in result.data.collect()] == [7]
+    log = {(r.sheet_row, r.reason, r.column) for r in result.rejects().collect()}
+    assert log == {
+        (1, "duplicate_row", None), (2, "duplicate_row", None), (1, "key_violation", "feedback_id"), (3, "key_violation", "feedback_id"),
+        (4, "key_violation", "feedback_id"), (5, "key_violation", "feedback_id"), (1, "orphan", "order_id"), (6, "orphan", "customer_id"),
+    }
+    counters = {(r.metric, r.column): r.value for r in result.counters().collect()}
+    assert (counters["orphans", "order_id"], counters["orphans", "customer_id"], counters["rows_out", None]) == (1, 1, 1)
+
+
+def test_values_cannot_run_into_each_other(spark):
+    # Made-up cells that would be equal if they were only joined.
+    rows = spark.createDataFrame([("a", "1:b"), ("a1:b", ""), ("a1:b", None), (None, "a1:b"), ("-", None), (None, "-"), (None, None)], "x string, y string")
+    assert rows.select(row_digest(["x", "y"])).distinct().count() == 7
+
+
+def test_exported_files_hold_raw_and_cleaned_values(spark, odd, scratch):
+    run = run_clean(spark, odd, ["order_items"], run_dir=scratch)["order_items"]
+    read = lambda name: spark.read.option("header", True).option("escape", '"').csv(f"{scratch}/files/{name}")
+    rejected = read("data_errors_order_items.csv")
+    assert rejected.columns == ["dataset", "reason", "column", "sheet_row", *ORDER_ITEMS.data_columns]
+    raw = {r.sheet_row: r.order_id for r in run.result.raw.collect()}
+    got = sorted((int(r.sheet_row), r.reason, int(r.order_id) if r.order_id else None) for r in rejected.collect())
+    assert got == sorted((r.sheet_row, r.reason, raw[r.sheet_row]) for r in run.rejects.collect())
+    errors = run.schema_errors.count()
+    if errors:
+        assert read("data_errors_order_items_schema.csv").count() == errors
