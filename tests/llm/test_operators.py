@@ -166,6 +166,39 @@ def test_language_model_counts_and_prefers_what_it_saw(spark):
     assert scored[0].score > scored[101].score
 
 
+def test_language_model_equals_brute_force_within_its_steps(spark):
+    rows = [(i, " ".join(sentence(i % 7, 60 + i)), i % 4 > 0) for i in range(40)] + [(100, "never seen", False), (101, "", True), (102, "never " * 300, True)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, learn boolean")
+    one, many = ({r.doc_id: r.score for r in language_model.score_texts(docs.repartition(n)).collect()} for n in (1, 7))
+    texts = {i: ([None, *t.split()], [*t.split(), ""]) for i, t, _ in rows}  # contexts and tokens; "" ends a text
+    learned = [texts[i] for i, _, learn in rows if learn]
+    words, befores = Counter(w for _, ws in learned for w in ws), Counter(v for vs, _ in learned for v in vs)
+    pairs = Counter(p for t in learned for p in zip(*t))
+    total = sum(words.values())
+    for i, (vs, ws) in texts.items():
+        k = {v: 2 * max(befores[v], 1) ** 0.9 for v in vs}
+        exact = sum(math.log10((pairs[v, w] + k[v] * (words[w] or 1) / (total + 1)) / (befores[v] + k[v])) for v, w in zip(vs, ws))
+        assert exact - language_model.STEP * len(ws) - 1e-9 <= one[i] <= exact + 1e-9
+        assert many[i] == pytest.approx(one[i])
+
+
+def test_language_model_without_texts_to_learn_from(spark):
+    schema = "doc_id int, text string, learn boolean, word string, n int"  # with columns named like its own
+    assert language_model.score_texts(spark.createDataFrame([], schema)).collect() == []
+    row = language_model.score_texts(spark.createDataFrame([(1, "a b", False, "x", 2)], schema)).first()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 3, 0, 0)
+    assert math.isfinite(row.score) and math.isfinite(row.base_score)
+
+
+def test_trie_keeps_successors_apart_by_context():
+    rng = np.random.default_rng(3)
+    contexts, successors = rng.integers(0, 50, 3000).astype(np.uint64), rng.integers(0, 40, 3000).astype(np.uint64) << np.uint64(33)
+    trie = language_model.Trie(contexts, successors, lambda c, n: n.astype(float))
+    asked = np.repeat(np.arange(55, dtype=np.uint64), 42), np.tile(np.arange(42, dtype=np.uint64) << np.uint64(33), 55)
+    there = set(zip(contexts.tolist(), successors.tolist()))
+    assert [p > 0 for p in trie.look_up(*asked)[1]] == [pair in there for pair in zip(asked[0].tolist(), asked[1].tolist())]
+
+
 def test_elias_fano_finds_what_is_there():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 50, 5000).astype(np.uint64))
     coded = language_model.EliasFano(values)
