@@ -40,46 +40,50 @@ def _unescape_role(role: Column) -> Column:
 
 
 def token_estimate(text: Column) -> Column:
-    """Words and marks of punctuation, plus what the template adds."""
-    return F.regexp_count(text, F.lit(r"\w+|[^\w\s]")) + TURN_TOKENS
+    """Marks of punctuation and words, long ones in pieces of six characters."""
+    return F.regexp_count(text, F.lit(r"\w{1,6}|[^\w\s]"))
 
 
-def place_turns(turns: DataFrame) -> DataFrame:
-    """(conv_id, at, tokens, before): each turn with the tokens of all turns before it.
+def place_turns(turns: DataFrame, tokens: str | None = None) -> DataFrame:
+    """(conv_id, at, before, system_tokens): each turn with the tokens of all turns before it, and of its system turn.
+
+    ``tokens`` names a column of token counts; without it, or where it is null, they are estimated.
 
     Sums go up in two steps, over ``SPAN`` turn numbers and then over a conversation's spans, so
     that a conversation with very many turns isn't one task's work.
     """
-    rows = turns.select("conv_id", F.struct(F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("at"))
-    rows = rows.withColumn("span", F.floor(F.col("at.turn") / SPAN)).withColumn("tokens", token_estimate(F.col("at.text")).cast("bigint"))
-    spans = rows.groupBy("conv_id", "span").agg(F.sum("tokens").alias("all"))
+    rows = turns.select("conv_id", F.struct(F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("at"), (F.col(tokens) if tokens else F.lit(None)).cast("bigint").alias("tokens"))
+    rows = rows.withColumn("span", F.floor(F.col("at.turn") / SPAN)).withColumn("tokens", F.coalesce("tokens", token_estimate(F.col("at.text"))) + TURN_TOKENS)
+    spans = rows.groupBy("conv_id", "span").agg(F.sum("tokens").alias("all"), F.min_by("tokens", F.when(F.col("at.role") == "system", F.col("at"))).alias("system"))
     earlier = Window.partitionBy("conv_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(F.col("conv_id").alias("c"), F.col("span").alias("s"), F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("base"))
+    whole = Window.partitionBy("conv_id").orderBy("span").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = spans.select(F.col("conv_id").alias("c"), F.col("span").alias("s"), F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("base"), F.coalesce(F.first("system", ignorenulls=True).over(whole), F.lit(0)).alias("system_tokens"))
     within = Window.partitionBy("conv_id", "span").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
-    return rows.join(spans, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("span") == F.col("s"))).select("conv_id", "at", "tokens", (F.col("base") + F.col("inside")).alias("before"))
+    return rows.join(spans, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("span") == F.col("s"))).select("conv_id", "at", (F.col("base") + F.col("inside")).alias("before"), "system_tokens")
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: str | None = None) -> DataFrame:
     """Windows of ``turns`` (conv_id, turn, role, text).
 
     Columns: conv_id, window, text, n_repeated (leading turns that repeat others) and loss, an
     array of (begin, length) in characters of the text. Turns go by number; equal numbers by role
-    and text; null numbers first; null roles and texts count as empty. A window has up to half the
-    budget of new turns and ``history`` tokens of repeated ones; since turns stay whole, it
-    exceeds that by its last turn at most. Repeated rows are turns of their own. Null conversations are one.
+    and text; null numbers first; null roles and texts count as empty. Half of what the system turn leaves of the
+    budget, and at least an eighth of the budget, is for new turns, and up to ``history`` tokens are for repeated ones.
+    Since turns stay whole, a window exceeds that by its last turn at most. ``tokens`` names a column with each
+    turn's token count by the tokenizer in use; without it counts are estimated. Repeated rows are turns of their own. Null conversations are one.
     """
-    room = budget // 2
-    history = min(history, room)
-    placed = place_turns(turns).withColumn("own", F.floor(F.col("before") / room))
+    room = F.greatest(F.floor((F.lit(budget) - F.col("system_tokens")) / 2), F.lit(max(budget // 8, 1)))
+    placed = place_turns(turns, tokens).withColumn("room", room).withColumn("own", F.floor(F.col("before") / F.col("room")))
+    placed = placed.withColumn("history", F.least(F.lit(history), F.col("room")))
     # A turn is new in its own window, and may be history in the next.
-    next_too = (F.col("own") + 1) * room - F.col("before") <= history
+    next_too = (F.col("own") + 1) * F.col("room") - F.col("before") <= F.col("history")
     uses = F.array(F.struct(F.col("own").alias("window"), F.lit(False).alias("repeated")), F.when(next_too, F.struct((F.col("own") + 1).alias("window"), F.lit(True).alias("repeated"))))
-    rows = placed.select("conv_id", "at", "before", F.explode(F.filter(uses, lambda u: u.isNotNull())).alias("use")).select("conv_id", "at", "before", "use.*")
+    rows = placed.select("conv_id", "at", "before", "history", F.explode(F.filter(uses, lambda u: u.isNotNull())).alias("use")).select("conv_id", "at", "before", "history", "use.*")
     windows = rows.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("before", "at", "repeated"))).alias("turns"), F.min(F.when(~F.col("repeated"), F.col("before"))).alias("start")
+        F.array_sort(F.collect_list(F.struct("before", "at", "repeated"))).alias("turns"), F.min(F.when(~F.col("repeated"), F.col("before"))).alias("start"), F.max("history").alias("history")
     ).where(F.col("start").isNotNull())
-    kept = F.filter("turns", lambda t: ~t.repeated | (F.col("start") - t.before <= history))
+    kept = F.filter("turns", lambda t: ~t.repeated | (F.col("start") - t.before <= F.col("history")))
     system = placed.where(F.col("at.role") == "system").groupBy("conv_id").agg(F.min(F.struct("before", "at")).alias("system")).withColumnRenamed("conv_id", "c")
     windows = windows.withColumn("turns", kept).join(system, F.col("conv_id").eqNullSafe(F.col("c")), "left")
     absent = F.col("system").isNotNull() & (F.col("system.before") < F.element_at("turns", 1).before)

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kartwise.llm import chat_windows, decontamination, inner_product_search, language_model, mixing, near_duplicates, repeated_text, token_counts, toxicity, warc_store
 
@@ -106,6 +107,24 @@ def test_windows_hold_every_turn_once(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_windows_keep_to_their_budget_with_the_system_turn(spark):
+    # Made-up turns of 20 tokens each behind a system turn of 100 or 5,000.
+    rows = [(c, t, "system" if t == 0 else ["user", "assistant"][t % 2], "x", size if t == 0 else 20) for c, size in ((1, 100), (2, 5000)) for t in range(90)]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, size int")
+    windows = chat_windows.chat_windows(turns, budget=400, history=50, tokens="size")
+    read = windows.select("conv_id", "window", "n_repeated", F.size(chat_windows.read_turns("text")).alias("n")).collect()
+    added = chat_windows.TURN_TOKENS
+    assert all(100 + added + (r.n - 1) * (20 + added) <= 400 + 20 + added for r in read if r.conv_id == 1)
+    assert all((r.n - r.n_repeated) * (20 + added) <= 50 + 20 + added for r in read if r.conv_id == 2)
+    for c in (1, 2):
+        assert sum(r.n - r.n_repeated for r in read if r.conv_id == c) == 90
+
+
+def test_long_words_are_many_tokens(spark):
+    counts = spark.createDataFrame([("a" * 5000,), ("one two.",), ("",)], "text string").select(chat_windows.token_estimate(F.col("text")))
+    assert [r[0] for r in counts.collect()] == [834, 3, 0]
+
+
 def test_near_copies_share_a_class(docs):
     kept = near_duplicates.keep_one_of_each_class(docs)
     ids = sorted(r.doc_id for r in kept.collect() if r.doc_id is not None)
