@@ -1,8 +1,8 @@
 """Primary- and foreign-key operators.
 
 Key statistics are computed with a hash aggregate (map-side combine) and joined back, never with
-an unbounded window. Null keys are split off before any join so they cannot pile into one
-shuffle partition. Whether a parent key set is broadcast is left to adaptive execution, which
+an unbounded window. Null keys are split off before a join, or travel under their sheet row, so
+they cannot pile into one shuffle partition. Whether a parent key set is broadcast is left to adaptive execution, which
 measures its size.
 """
 
