@@ -4,7 +4,11 @@ Texts are cut into phrases where a rolling hash is least within a window, so equ
 places. A phrase here is a run of start positions whose windows of ``length`` bytes all hold the same trigger, together
 with the bytes of those windows; every window lies in one phrase, and equal windows have equal triggers. A
 dictionary of triggers tells which recur, and whether always with the same phrase: then all of the phrase is repeated. Only phrases
-with differing contexts are compared byte for byte, by sorting their suffixes' windows trigger by trigger.
+with differing contexts are compared byte for byte, by a suffix array over the different phrases of each trigger. Phrases overlap by
+``length - 1`` bytes, so the dictionary alone settles the order of suffixes that far; the parse adds how often each phrase occurs and where.
+
+A line that stands in very many different texts gives its trigger as many phrases. These are cut further and dealt by the bytes
+around the trigger, so no task gets them all.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from kartwise.llm.words import mix, powers, row_chunks, text_buffers
 LENGTH, TRIGGER = 200, 32
 # Phrases compared at once, in bytes; a trigger's phrases stay together.
 COMPARED_BYTES = 1 << 19
+# Phrases of a trigger with more than so many occurrences are cut into pieces, whose windows share all but length / PIECES bytes.
+CROWDED, PIECES = 1024, 4
 CUT_ROWS = 256
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -102,10 +108,28 @@ def _cut(length: int, placed: bool):
     return cut
 
 
+def pieces(phrase: bytes, trigger: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """A phrase's windows, parted by the trigger's place in them: key, first byte and end of each piece.
+
+    Equal windows hold the trigger at the same place, so they get into pieces with the same key: a hash of the bytes
+    that all windows of such a piece share.
+    """
+    rolling = Rolling(np.frombuffer(phrase, np.uint8))
+    where = int(np.argmax(rolling.every(TRIGGER).view(np.int64) == trigger))
+    places = length - TRIGGER + 1
+    step = -(-places // PIECES)
+    for low in range(0, places, step):
+        high = min(low + step, places) - 1
+        first, last = max(where - high, 0), min(where - low, len(phrase) - length)
+        if first <= last:
+            shared = rolling.of(np.array([where - low]), np.array([where - high + length]))
+            yield int((shared + np.uint64(low)).view(np.int64)[0]), first, last + length
+
+
 def _open_phrases(length: int):
     """Texts with their recurring phrases to the bytes of those with differing contexts.
 
-    A phrase that a batch holds often becomes one row with all its places.
+    A phrase that a batch holds often becomes one row with all its places. Those of crowded triggers come in pieces.
     """
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +139,13 @@ def _open_phrases(length: int):
                 digest, text, copies, own = (batch[c][i].as_py() for c in ("digest", "text", "copies", "phrases"))
                 raw = text.encode()
                 for p in own:
-                    phrase = found.setdefault((p["trigger"], raw[p["start"] : p["start"] + p["count"] + length - 1]), [0, [], []])
-                    phrase[0] += copies
-                    phrase[1].append(digest)
-                    phrase[2].append(p["start"])
+                    whole = raw[p["start"] : p["start"] + p["count"] + length - 1]
+                    parts = pieces(whole, p["trigger"], length) if p["crowded"] else [(p["trigger"], 0, len(whole))]
+                    for key, begin, end in parts:
+                        phrase = found.setdefault((key, whole[begin:end]), [0, [], []])
+                        phrase[0] += copies
+                        phrase[1].append(digest)
+                        phrase[2].append(p["start"] + begin)
             columns = [[k[0] for k in found], [k[1] for k in found], *([v[i] for v in found.values()] for i in range(3))]
             types = (pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["trigger", "bytes", "copies", "digests", "starts"])
@@ -126,17 +153,39 @@ def _open_phrases(length: int):
     return opened
 
 
+def suffix_array(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``raw`` in the order of the ``length`` bytes from there, and which of them start like the place before.
+
+    Ranks by eight bytes are doubled to ranks by 16, 32 and so on, so bytes are compared, not hashes. ``length`` is at least 8.
+    """
+    size = 8
+    key = np.lib.stride_tricks.sliding_window_view(raw, size).copy().view(">u8").ravel().astype(np.uint64)
+    while True:
+        order = np.argsort(key)
+        same = np.zeros(len(order), bool)
+        same[1:] = key[order[1:]] == key[order[:-1]]
+        if size == length:
+            return order, same
+        rank = np.empty(len(order), np.uint64)
+        rank[order] = np.cumsum(~same)
+        step = min(size, length - size)
+        key = rank[:-step] << np.uint64(32) | rank[step:]
+        size += step
+
+
 def repeated_windows(parts: list[bytes], copies: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
     """For each phrase, the byte runs covered by windows that some other phrase has too."""
     edges = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    hashes = Rolling(np.frombuffer(b"".join(parts), np.uint8)).every(length)
-    part = np.repeat(np.arange(len(parts)), np.diff(edges))[: len(hashes)]
-    inside = np.flatnonzero(np.arange(len(hashes)) + length <= edges[part + 1])
-    order = inside[np.argsort(hashes[inside], kind="stable")]
-    same = hashes[order][1:] == hashes[order][:-1]
+    order, same = suffix_array(np.frombuffer(b"".join(parts), np.uint8), length)
+    part = np.repeat(np.arange(len(parts)), np.diff(edges))[: len(order)]
+    inside = np.arange(len(order)) + length <= edges[part + 1]
+    # places whose bytes run into the next phrase aren't windows
+    group = np.cumsum(~same)[inside[order]]
+    order = order[inside[order]]
+    same = group[1:] == group[:-1]
     repeated = copies[part] > 1
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    starts = inside[repeated[inside]]
+    starts = np.flatnonzero(repeated & inside)
     cuts = np.flatnonzero((np.diff(starts) > 1) | (np.diff(part[starts]) > 0)) + 1
     out: list[list[tuple[int, int]]] = [[] for _ in parts]
     for run in np.split(starts, cuts) if len(starts) else ():
@@ -215,9 +264,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     named = docs.select(text_digest("text").alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
     seen = named.select("digest", "text").mapInArrow(_cut(length, False), "trigger bigint, phrase bigint")
     seen = seen.groupBy("trigger").agg(F.min("phrase").alias("least"), F.max("phrase").alias("most"), F.count("*").alias("n"))
-    recurring = written(seen.where(F.col("n") > 1).select("trigger", (F.col("least") != F.col("most")).alias("differs")), "recurring")
+    recurring = seen.where(F.col("n") > 1).select("trigger", (F.col("least") != F.col("most")).alias("differs"), (F.col("n") > CROWDED).alias("crowded"))
+    recurring = written(recurring, "recurring")
     placed = named.mapInArrow(_cut(length, True), "trigger bigint, digest binary, start int, count int").join(recurring, "trigger")
-    placed = placed.groupBy("digest").agg(F.collect_set(F.struct("trigger", "start", "count", "differs")).alias("phrases"))
+    placed = placed.groupBy("digest").agg(F.collect_set(F.struct("trigger", "start", "count", "differs", "crowded")).alias("phrases"))
     texts = named.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = written(texts.join(placed, "digest"), "texts")
 

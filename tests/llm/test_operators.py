@@ -157,8 +157,7 @@ def test_short_texts_meet_their_beginnings(spark):
     assert classes.select("class").distinct().count() == 100
 
 
-def test_repeats_match_brute_force(docs):
-    texts = [(r.text or "").encode() for r in docs.collect()]
+def without_repeats_by_brute_force(texts: list[bytes]) -> dict[bytes, bytes]:
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = {}
     for t in texts:
@@ -168,10 +167,35 @@ def test_repeats_match_brute_force(docs):
                 covered[i : i + 200] = True
         if covered.any():
             expected[hashlib.sha256(t).digest()[:16]] = np.frombuffer(t, np.uint8)[~covered].tobytes()
+    return expected
+
+
+def test_repeats_match_brute_force(docs):
+    expected = without_repeats_by_brute_force([(r.text or "").encode() for r in docs.collect()])
     assert {bytes(r.digest): bytes(r.kept) for r in repeated_text.without_repeats(docs).collect()} == expected
     assert repeated_text.cut_repeats(docs).count() == docs.count()
 
 
+def test_repeats_around_a_line_of_very_many_texts(spark):
+    """One line of 150 letters in 1,500 texts; what surrounds it recurs in a few of them only."""
+    line, sides = "".join(sentence(20, 60))[:150], [" ".join(sentence(1000 + i, 40)) for i in range(3000)]
+    texts = [f"{sides[i if i % 50 else 0]} {line} {sides[1500 + (i if i % 70 else 0)]}" for i in range(1500)]
+    found = repeated_text.without_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    expected = without_repeats_by_brute_force([t.encode() for t in texts])
+    assert 40 < len(expected) < 60
+    assert {bytes(r.digest): bytes(r.kept) for r in found} == expected
+
+
+def test_a_crowded_phrase_keeps_all_its_windows():
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        text = draw.integers(97, 100, 900).astype(np.uint8)
+        _, starts, counts, triggers, _ = repeated_text.phrases(text, np.array([0, 900]), 200)
+        for start, count, trigger in zip(starts, counts, triggers.view(np.int64)):
+            parts = repeated_text.pieces(text[start : start + count + 199].tobytes(), trigger, 200)
+            assert sorted(i for _, begin, end in parts for i in range(begin, end - 199)) == list(range(count))
+
+
 def test_language_model_counts_and_prefers_what_it_saw(spark):
     rows = [(i, " ".join(sentence(i % 5, 50)), i > 5) for i in range(40)] + [(100, None, True), (101, " ".join(sentence(77, 50)), False), (None, "a", True)]
     scored = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id int, text string, learn boolean")).collect()}
