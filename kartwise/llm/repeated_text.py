@@ -28,7 +28,7 @@ LENGTH, TRIGGER = 200, 32
 # Phrases compared at once, in bytes; a trigger's phrases stay together.
 COMPARED_BYTES = 1 << 19
 # Phrases of a trigger with more than so many occurrences are cut into pieces, whose windows share all but length / PIECES bytes.
-CROWDED, PIECES = 1024, 4
+CROWDED, PIECES = 4096, 4
 CUT_ROWS = 256
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -153,39 +153,42 @@ def _open_phrases(length: int):
     return opened
 
 
-def suffix_array(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``raw`` in the order of the ``length`` bytes from there, and which of them start like the place before.
+def suffix_array(raw: np.ndarray, length: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` in the order of the ``length`` bytes from there, and which of them start like the place before.
 
-    Ranks by eight bytes are doubled to ranks by 16, 32 and so on, so bytes are compared, not hashes. ``length`` is at least 8.
+    All suffixes are ranked by their first 8 bytes. Joining two or three ranks, as many as fit into 64 bits, then gives
+    those by 16 or 24 bytes, and so on. So bytes are compared, not hashes. ``length`` is over 8.
     """
     size = 8
     key = np.lib.stride_tricks.sliding_window_view(raw, size).copy().view(">u8").ravel().astype(np.uint64)
-    while True:
+    joined = 3 if len(raw) < 1 << 21 else 2
+    bits = np.uint64(64 // joined)
+    while size < length:
         order = np.argsort(key)
-        same = np.zeros(len(order), bool)
-        same[1:] = key[order[1:]] == key[order[:-1]]
-        if size == length:
-            return order, same
-        rank = np.empty(len(order), np.uint64)
-        rank[order] = np.cumsum(~same)
-        step = min(size, length - size)
-        key = rank[:-step] << np.uint64(32) | rank[step:]
-        size += step
+        ordered = key[order]
+        rank = np.zeros(len(order), np.uint64)
+        rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+        reach = min(size * joined, length)
+        key = rank[: len(rank) - (reach - size)]
+        for step in sorted({min(size * i, reach - size) for i in range(1, joined)}):
+            key = key << bits | rank[step : step + len(key)]
+        size = reach
+    key = key[places]
+    order = np.argsort(key)
+    same = np.zeros(len(order), bool)
+    same[1:] = key[order[1:]] == key[order[:-1]]
+    return places[order], same
 
 
 def repeated_windows(parts: list[bytes], copies: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
     """For each phrase, the byte runs covered by windows that some other phrase has too."""
     edges = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    order, same = suffix_array(np.frombuffer(b"".join(parts), np.uint8), length)
-    part = np.repeat(np.arange(len(parts)), np.diff(edges))[: len(order)]
-    inside = np.arange(len(order)) + length <= edges[part + 1]
-    # places whose bytes run into the next phrase aren't windows
-    group = np.cumsum(~same)[inside[order]]
-    order = order[inside[order]]
-    same = group[1:] == group[:-1]
+    part = np.repeat(np.arange(len(parts)), np.diff(edges))[: edges[-1] - length + 1]
+    inside = np.flatnonzero(np.arange(len(part)) + length <= edges[part + 1])
+    order, same = suffix_array(np.frombuffer(b"".join(parts), np.uint8), length, inside)
     repeated = copies[part] > 1
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    starts = np.flatnonzero(repeated & inside)
+    repeated[order[same]] = repeated[order[:-1][same[1:]]] = True
+    starts = inside[repeated[inside]]
     cuts = np.flatnonzero((np.diff(starts) > 1) | (np.diff(part[starts]) > 0)) + 1
     out: list[list[tuple[int, int]]] = [[] for _ in parts]
     for run in np.split(starts, cuts) if len(starts) else ():

@@ -176,10 +176,11 @@ def test_repeats_match_brute_force(docs):
     assert repeated_text.cut_repeats(docs).count() == docs.count()
 
 
-def test_repeats_around_a_line_of_very_many_texts(spark):
+def test_repeats_around_a_line_of_very_many_texts(spark, monkeypatch):
     """One line of 150 letters in 1,500 texts; what surrounds it recurs in a few of them only."""
     line, sides = "".join(sentence(20, 60))[:150], [" ".join(sentence(1000 + i, 40)) for i in range(3000)]
     texts = [f"{sides[i if i % 50 else 0]} {line} {sides[1500 + (i if i % 70 else 0)]}" for i in range(1500)]
+    monkeypatch.setattr(repeated_text, "CROWDED", 1000)
     found = repeated_text.without_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     expected = without_repeats_by_brute_force([t.encode() for t in texts])
     assert 40 < len(expected) < 60
