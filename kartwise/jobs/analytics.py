@@ -154,9 +154,10 @@ def sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The held-out accuracy is written next to the predictions as ``holdout_metrics.json``.
     """
-    feedback = _stored(spark, source_dir, "feedback")["feedback"]
-    result = models.train_sentiment(feedback)
     run_dir = new_run_dir(spark, "sentiment")
+    feedback = _stored(spark, source_dir, "feedback")["feedback"].select("feedback_id", ORDER_COL, "feedback_text", "sentiment")
+    # the fit reads the text many times, so it is cleaned and written once
+    result = models.train_sentiment(materialize(spark, feedback, f"{run_dir}/feedback"))
     metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_rows": result.holdout_rows}
     _write_metrics(spark, metrics, f"{run_dir}/holdout_metrics.json")
     return materialize(spark, result.predictions, f"{run_dir}/predictions")

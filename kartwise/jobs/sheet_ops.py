@@ -6,6 +6,8 @@ cleaning jobs compose the same operators.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from kartwise.functions import number_double, time_text, whole_number
 from kartwise.operators import dedup, keys, profile, rows
 from kartwise.plans.cleaning import clean_dataset, parent_key_sets
 from kartwise.plans.stored import cleaned_tables
+from kartwise.sinks.files import materialize
 from kartwise.sinks.store import TableStore, conform_to_stored, format_datetimes_as_text, round_integers_for_store
 from kartwise.sources.raw import SheetSet, read_sheet, sheet_path
 from kartwise.specs import CLEAN_ORDER, DATASETS, ORDER_COL
@@ -28,16 +31,21 @@ def _sheets_by_table(spark: SparkSession, source_dir: str, names=CLEAN_ORDER) ->
     return {DATASETS[n].sheet: sheets[n] for n in names}
 
 
+def _written(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
+    """Stores a small intermediate result, so that Spark knows its size when it plans the joins with it."""
+    return lambda df: materialize(spark, df, new_run_dir(spark, name))
+
+
 # -- deduplication and keys --------------------------------------------------------------
 
 def dedup_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines without exact repeats (raw values), keeping the earliest copy."""
-    return dedup.dedup_exact(read_sheet(spark, source_dir, "order_items"))
+    return dedup.dedup_exact(read_sheet(spark, source_dir, "order_items"), written=_written(spark, "repeated-lines"))
 
 
 def dedup_exact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines that have an exact copy, the kept first copy included, with the group size."""
-    return dedup.dedup_exact_rejects(read_sheet(spark, source_dir, "order_items"))
+    return dedup.dedup_exact_rejects(read_sheet(spark, source_dir, "order_items"), written=_written(spark, "repeated-lines"))
 
 
 def dedup_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,9 +68,15 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fk_keep_valid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw order lines whose order and product both survived cleaning (order checked first)."""
+    """Raw order lines whose order and product both survived cleaning.
+
+    The keys are written as bitmaps, small enough to broadcast, so the lines aren't shuffled.
+    """
     sheets = SheetSet(spark, source_dir)
-    return keys.keep_valid(sheets["order_items"], list(parent_key_sets(sheets, DATASETS["order_items"]).items()))
+    lines = sheets["order_items"]
+    for column, parents in parent_key_sets(sheets, DATASETS["order_items"]).items():
+        lines = keys.keep_in_bitmaps(lines, column, _written(spark, f"bitmaps-{column}")(keys.key_bitmaps(parents)))
+    return lines
 
 
 def fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

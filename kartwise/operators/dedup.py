@@ -8,28 +8,35 @@ partition instead of landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kartwise.operators.rows import data_columns
 from kartwise.specs import ORDER_COL
 
 COPIES = "copies"
+DIGEST = "_digest"
 
 
-def row_digest(columns: Sequence[str]) -> Column:
+def row_digest(columns: Sequence[str | Column]) -> Column:
     """128 bits of a row's SHA-256: equal for rows equal in all ``columns`` (null equal to null), and for no others.
 
     Each value goes in behind its length, so no two different rows are hashed as the same text.
     """
-    text = [F.col(c).cast("string") for c in columns]
+    text = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
     cells = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]
     return F.substring(F.unhex(F.sha2(F.concat(*cells), 256)), 1, 16)
 
 
+def digest_of(df: DataFrame, columns: Sequence[str]) -> Column:
+    """:func:`row_digest` of ``df``'s rows, with 0.0 and -0.0 alike, as when grouping by the values."""
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    return row_digest([F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in floats else c for c in columns])
+
+
 def exact_copy_groups(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """One row per distinct data row: its values, its first sheet row and the group size."""
     cols = data_columns(df, order_col)
@@ -38,27 +45,36 @@ def exact_copy_groups(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     )
 
 
-def dedup_exact(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
-    """Keep the first of each group of exact copies; rows without copies are kept."""
-    return exact_copy_groups(df, order_col).select(*df.columns)
+def repeated_digests(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
+    """(_digest, first_row, copies) of the rows that ``df`` holds more than once.
 
+    Only digests and sheet rows are shuffled. Written to storage, this is a table of known size, which Spark
+    broadcasts if it is small; whole rows then stay where they are.
+    """
+    narrow = df.select(digest_of(df, data_columns(df, order_col)).alias(DIGEST), order_col)
+    groups = narrow.groupBy(DIGEST).agg(F.min(order_col).alias("first_row"), F.count(F.lit(1)).alias(COPIES))
+    return groups.where(F.col(COPIES) > 1)
 
-def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    """Join condition equating ``columns`` with null equal to null."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
+def dedup_exact(df: DataFrame, order_col: str = ORDER_COL, written: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Keep the first of each group of exact copies; rows without copies are kept.
 
-def dedup_exact_rejects(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
+    ``written`` may store the digests of repeated rows and read them back.
+    """
+    repeated = written(repeated_digests(df, order_col)).select(F.col(DIGEST).alias("_repeated"), "first_row")
+    marked = df.withColumn(DIGEST, digest_of(df, data_columns(df, order_col)))
+    later = (F.col(DIGEST) == F.col("_repeated")) & (F.col(order_col) > F.col("first_row"))
+    return marked.join(repeated, later, "left_anti").select(*df.columns)
+
+
+def dedup_exact_rejects(df: DataFrame, order_col: str = ORDER_COL, written: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Every row that has an exact copy, the kept first copy included, with its group size.
 
-    Only groups of two or more are joined back to the rows; adaptive execution splits a hot
-    group across tasks (skew join) or broadcasts the groups when they turn out small.
+    ``written`` is as for :func:`dedup_exact`.
     """
-    cols = data_columns(df, order_col)
-    groups = exact_copy_groups(df, order_col).where(F.col(COPIES) > 1).drop(order_col).alias("g")
-    rows = df.alias("r")
-    joined = rows.join(groups, null_safe_match(rows, groups, cols), "inner")
-    return joined.select(*[F.col(f"r.{c}") for c in df.columns], F.col(f"g.{COPIES}"))
+    repeated = written(repeated_digests(df, order_col))
+    marked = df.withColumn(DIGEST, digest_of(df, data_columns(df, order_col)))
+    return marked.join(repeated, DIGEST).select(*df.columns, COPIES)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = ORDER_COL) -> DataFrame:

@@ -89,6 +89,25 @@ def check_foreign_keys(df: DataFrame, checks: Sequence[tuple[str, KeySet]]) -> D
     return out.select(*df.columns, F.coalesce(*failures).alias(ORPHAN_COLUMN))
 
 
+def key_bitmaps(parents: KeySet) -> DataFrame:
+    """(bucket, bits): the whole-number keys as bitmaps, one for each 32,768 successive numbers.
+
+    Where keys are dense, this takes a few bits for each, so that even very many can be broadcast. Sparse keys are right too, but save nothing.
+    """
+    key = parents.keys.columns[0]
+    return parents.keys.groupBy(F.bitmap_bucket_number(key).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits")
+    )
+
+
+def keep_in_bitmaps(df: DataFrame, column: str, bitmaps: DataFrame) -> DataFrame:
+    """Keep rows whose ``column`` is one of the keys in :func:`key_bitmaps`; null never is."""
+    place = F.bitmap_bit_position(column)
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(column) == F.col("_bucket")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return df.join(bitmaps.select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits")), found, "left_semi")
+
+
 def keep_valid(df: DataFrame, checks: Sequence[tuple[str, KeySet]]) -> DataFrame:
     """Keep rows whose foreign keys all name a parent (semi joins, in checking order)."""
     out = df

@@ -74,9 +74,12 @@ def connected_groups(edges: DataFrame, checkpoint: Checkpoint) -> DataFrame:
 def duplicate_customer_groups(customers: DataFrame, checkpoint: Checkpoint) -> DataFrame:
     """Customers in a group of two or more: group_id (smallest id) and group_size.
 
-    The edges are written once (``checkpoint`` round -1), since every round joins them twice.
+    Emails and phones of a single customer link nobody, so they and customers without others take no part in the
+    rounds. The edges are written once (``checkpoint`` round -1), since every round joins them twice.
     """
-    edges = checkpoint(contact_tokens(customers), -1)
+    tokens = contact_tokens(customers)
+    shared = tokens.groupBy("token").count().where("count > 1")
+    edges = checkpoint(tokens.join(shared, "token", "left_semi").select("customer_id", "token"), -1)
     labels = connected_groups(edges, checkpoint)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
     return labels.join(sizes, "label", "inner").select(

@@ -20,11 +20,13 @@ def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return None if status.isDirectory() else (status.getModificationTime(), status.getLen())
 
 
-def latest_numbered(spark: SparkSession, root: str, name: str) -> int | None:
-    """The highest N of the completely written folders ``name=N`` in ``root``; None if there is none."""
+def latest_numbered(spark: SparkSession, root: str, name: str, below: int | None = None) -> int | None:
+    """The highest N (under ``below``, if given) of the completely written folders ``name=N`` in ``root``; None if there is none."""
     fs, located = _located(spark, root)
     if not fs.exists(located):
         return None
     children = [s.getPath().getName() for s in fs.listStatus(located)]
     numbers = sorted((int(c.split("=", 1)[1]) for c in children if c.startswith(f"{name}=")), reverse=True)
+    if below is not None:
+        numbers = [n for n in numbers if n < below]
     return next((n for n in numbers if file_version(spark, f"{root}/{name}={n}/_SUCCESS")), None)

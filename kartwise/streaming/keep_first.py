@@ -32,7 +32,9 @@ from pyspark.sql import types as T
 from kartwise.operators.keys import KEY_FIRST, with_key_stats
 from kartwise.operators.rows import all_null
 from kartwise.plans.cleaning import typed_frame
+from kartwise.sinks.files import write_table
 from kartwise.specs import ORDER_COL, DatasetSpec
+from kartwise.storage import latest_numbered
 
 BATCH_COL = "batch_id"
 STATUS_COL = "status"
@@ -76,7 +78,7 @@ def _null_safe_in(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: s
 
 @dataclass
 class Rollup:
-    """A summary kept up to date from each batch's accepted rows; snapshot N per batch.
+    """A summary kept up to date from each batch's accepted rows; one folder, snapshot N, per batch.
 
     Additive rollups (``measures`` given) merge the batch's partial sums into the previous
     snapshot. Other rollups recompute the keys the batch touched from stored rows, reading only
@@ -95,16 +97,16 @@ class Rollup:
     def path(self, root: str) -> str:
         return f"{root}/rollups/{self.name}"
 
-    def previous(self, spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
-        earlier = _read_partitioned(spark, self.path(root), schema).where(F.col(BATCH_COL) < batch_id)
-        last = earlier.agg(F.max(BATCH_COL)).first()[0]
-        return None if last is None else earlier.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+    def snapshot(self, spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+        """The last snapshot (that of a batch before ``before``), found by its folder's name; None if there is none."""
+        number = latest_numbered(spark, self.path(root), BATCH_COL, before)
+        return None if number is None else spark.read.schema(schema).parquet(f"{self.path(root)}/{BATCH_COL}={number}")
 
     def update(self, spark: SparkSession, root: str, stored: Callable[[DataFrame], DataFrame],
                new_rows: DataFrame, batch_id: int) -> None:
         batch_part = self.compute(self.with_keys(new_rows))
         schema = batch_part.schema
-        prev = self.previous(spark, root, schema, batch_id)
+        prev = self.snapshot(spark, root, schema, batch_id)
         if self.measures:
             merged = batch_part if prev is None else prev.unionByName(batch_part)
             snapshot = merged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
@@ -115,15 +117,12 @@ class Rollup:
             recomputed = self.compute(relevant)
             kept = None if prev is None else _null_safe_in(prev, touched, self.keys, "left_anti")
             snapshot = recomputed if kept is None else kept.select(*schema.fieldNames()).unionByName(recomputed)
-        _overwrite_partition(snapshot.select(*schema.fieldNames()), batch_id, self.path(root))
+        write_table(snapshot.select(*schema.fieldNames()), f"{self.path(root)}/{BATCH_COL}={batch_id}")
 
     def read(self, spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
         """The latest snapshot, finished."""
-        df = _read_partitioned(spark, self.path(root), schema)
-        last = df.agg(F.max(BATCH_COL)).first()[0]
-        if last is None:
-            return self.finish(df.drop(BATCH_COL))
-        return self.finish(df.where(F.col(BATCH_COL) == F.lit(last)).drop(BATCH_COL))
+        last = self.snapshot(spark, root, schema)
+        return self.finish(spark.createDataFrame([], schema) if last is None else last)
 
 
 # -- the batch writer -------------------------------------------------------------------------
