@@ -2,18 +2,19 @@
 
 A text's k-mers are its runs of five words, labelled with how often they occurred before. Each sketch draws
 the few least of them under its own hash function and hashes them in text order, so texts share a sketch when their
-k-mers agree in content and order. Of the texts that share one, each is aligned with their leader, the text that shares most
-sketches with others, within a band of positions. Two texts are linked when the k-mers that align in order are at least 0.8 of all
+k-mers agree in content and order. Two texts are linked when the k-mers that align in order are at least 0.8 of all
 k-mers of both, and classes are the connected components of the links.
 
-So pairs grow with the texts and not with the square of a family. Each pair of similar texts has many sketches, and with them leaders, in
-common; a pair whose leaders are all too far from one of the two is missed.
+Of the texts that share a sketch, each is first aligned with their hub, the text that shares most sketches with others. That puts most copies in
+one class, and texts of one class need not be compared. Then all other pairs that share a sketch are aligned, unless counts of their
+k-mers show that they can't be similar. These counts are compared for all pairs of classes in a group, so their number grows with the square of a
+large group of texts that are alike but not similar enough.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,19 @@ SKETCHES, DRAWN = 24, 5
 SHORT, SHORT_SKETCHES, SHORT_DRAWN = 40, 12, 2
 # An alignment may shift by this share of both texts' k-mers, as far as texts of similarity 0.6 can.
 BAND = 0.25
+# Columns of a text's parities.
+PARITIES = [f"odd{i}" for i in range(8)]
 
 _FACTORS = mix(np.arange(1, SKETCHES + SHORT_SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def labelled_kmers(words: np.ndarray) -> np.ndarray:
-    """Distinct hashes of the text's k-mers in order; a text of fewer words is one k-mer."""
-    g = grams(words, min(KMER_WORDS, max(len(words), 1)))
+def plain_kmers(words: np.ndarray) -> np.ndarray:
+    """Hashes of the text's k-mers in order; a text of fewer words is one k-mer."""
+    return grams(words, min(KMER_WORDS, max(len(words), 1)))
+
+
+def labelled(g: np.ndarray) -> np.ndarray:
+    """K-mers made distinct by how often each occurred before."""
     order = np.argsort(g, kind="stable")
     again = np.flatnonzero(np.diff(g[order]) == 0) + 1
     if len(again):
@@ -49,6 +56,10 @@ def labelled_kmers(words: np.ndarray) -> np.ndarray:
     return g
 
 
+def labelled_kmers(words: np.ndarray) -> np.ndarray:
+    return labelled(plain_kmers(words))
+
+
 def _least_in_order(kmers: np.ndarray, factors: np.ndarray, drawn: int) -> np.ndarray:
     drawn = min(drawn, len(kmers))
     keys = ((kmers[None, :] * factors[:, None]) >> np.uint64(32)).astype(np.uint32)
@@ -69,7 +80,7 @@ def order_sketches(kmers: np.ndarray) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """K-mers aligned in order within the band, as a share of all k-mers of both texts."""
+    """Labelled k-mers aligned in order within the band, as a share of all k-mers of both texts."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -86,10 +97,19 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
-def _kmers_of(texts: pa.Array) -> Iterator[np.ndarray]:
+def parities(kmers: np.ndarray) -> np.ndarray:
+    """For each of 512 classes of k-mers, whether the text has an odd number of them, as eight 64-bit values.
+
+    Two texts differ in at most as many of these bits as they have k-mers that the other one lacks.
+    """
+    odd = np.bincount((kmers >> np.uint64(20)).astype(np.int64) & 511, minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _kmers_of(texts: pa.Array, kmers: Callable[[np.ndarray], np.ndarray] = labelled_kmers) -> Iterator[np.ndarray]:
     for w in batch_words(texts):
         for a, b in zip(w.bounds, w.bounds[1:]):
-            yield labelled_kmers(w.hashes[a:b])
+            yield kmers(w.hashes[a:b])
 
 
 def text_digest(text: str | Column) -> Column:
@@ -127,17 +147,38 @@ def sketch_groups(sketched: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch")
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Different texts (a, b) that share a sketch: each with the text of the group that meets most others in all its groups.
+def group_hubs(members: DataFrame) -> DataFrame:
+    """(sketch, hub): of the texts that share a sketch, the one that meets most others in all its groups.
 
     An original shares more sketches with its edited copies than they do with each other, so they all meet it.
     """
     met = members.groupBy("digest").agg(F.sum("n").alias("met"))
-    hubs = members.join(met, "digest").groupBy("sketch").agg(F.max(F.struct("met", "digest")).alias("hub")).select("sketch", F.col("hub.digest").alias("hub"))
-    pairs = members.join(hubs, "sketch").where(F.col("digest") != F.col("hub"))
+    hubs = members.join(met, "digest").groupBy("sketch").agg(F.max(F.struct("met", "digest")).alias("hub"))
+    return hubs.select("sketch", F.col("hub.digest").alias("hub"))
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Different texts (a, b) that share a sketch: each with the hub of the group. :func:`remaining_pairs` has the others."""
+    pairs = members.join(group_hubs(members), "sketch").where(F.col("digest") != F.col("hub"))
     return pairs.select(F.least("digest", "hub").alias("a"), F.greatest("digest", "hub").alias("b")).distinct()
 
 
+def remaining_pairs(members: DataFrame, sketched: DataFrame, labels: DataFrame) -> DataFrame:
+    """All other pairs (a, b) that share a sketch and may be similar, unless both are in one class already.
+
+    ``labels`` has the classes that the links with hubs make. Only pairs whose numbers of k-mers or :data:`PARITIES` rule out a link are left out.
+    """
+    placed = members.join(labels, F.col("digest") == F.col("node"), "left").select("sketch", "digest", F.coalesce("label", "digest").alias("label"))
+    mixed = placed.groupBy("sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("sketch")
+    placed = placed.join(mixed, "sketch").join(sketched.select("digest", "kmers", *PARITIES), "digest")
+    one, other = (placed.select("sketch", *(F.col(c).alias(f"{c}_{side}") for c in placed.columns if c != "sketch")) for side in "ab")
+    differ = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
+    alike = (F.col("digest_a") < F.col("digest_b")) & (F.col("label_a") != F.col("label_b"))
+    alike &= F.least("kmers_a", "kmers_b") >= LEAST_SIMILARITY * F.greatest("kmers_a", "kmers_b")
+    alike &= differ <= (1 - LEAST_SIMILARITY) / (1 + LEAST_SIMILARITY) * (F.col("kmers_a") + F.col("kmers_b")) + 1e-6
+    return one.join(other, "sketch").where(alike).select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+
+
 def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b) of digests with the similarity s of their texts; ``texts`` has each digest once."""
     one = texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
@@ -156,10 +197,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     ensure_on_workers(spark)
     path = new_run_dir(spark, "near-duplicates")
 
-    @F.arrow_udf("struct<kmers: int, sketches: array<bigint>>")
+    @F.arrow_udf(f"struct<kmers: int, sketches: array<bigint>, {', '.join(f'{p}: bigint' for p in PARITIES)}>")
     def sketches(texts: pa.Array) -> pa.Array:
-        found = [(len(k), order_sketches(k).view(np.int64)) for k in _kmers_of(texts)]
-        return pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int32()), pa.array([s for _, s in found], pa.list_(pa.int64()))], ["kmers", "sketches"])
+        found = [(len(k), order_sketches(k).view(np.int64), parities(k)) for k in _kmers_of(texts)]
+        bits = np.array([p for _, _, p in found], np.int64).reshape(-1, len(PARITIES))
+        columns = [pa.array([n for n, _, _ in found], pa.int32()), pa.array([s for _, s, _ in found], pa.list_(pa.int64())), *map(pa.array, bits.T.copy())]
+        return pa.StructArray.from_arrays(columns, ["kmers", "sketches", *PARITIES])
 
     docs.select(text_digest("text").alias("digest"), sketches("text").alias("s")).select("digest", "s.*").dropDuplicates(["digest"]).write.parquet(f"{path}/sketched")
     sketched = spark.read.parquet(f"{path}/sketched")
@@ -169,9 +212,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    pairs = written(candidate_pairs(written(sketch_groups(sketched), "members")), "pairs")
-    links = written(score_pairs(pairs, texts).where(F.col("s") >= LEAST_SIMILARITY), "links")
-    joined = components(links, f"{path}/components")
+    members = written(sketch_groups(sketched), "members")
+    links = written(score_pairs(written(candidate_pairs(members), "pairs"), texts).where(F.col("s") >= LEAST_SIMILARITY), "links")
+    joined = components(links, f"{path}/with-hubs")
+    others = written(remaining_pairs(members, sketched, joined), "other-pairs")
+    if others.head(1):
+        more = written(score_pairs(others, texts), "others-scored").where(F.col("s") >= LEAST_SIMILARITY)
+        joined = components(links.union(more), f"{path}/components")
     return sketched.join(joined, F.col("digest") == F.col("node"), "left").select("digest", F.coalesce("label", "digest").alias("class"))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -55,3 +56,16 @@ def test_pairs_grow_with_the_texts(spark):
         members = [(s, bytes([t // 256, t % 256]), 10, size) for t in range(size) for s in range(5)]
         pairs = nd.candidate_pairs(spark.createDataFrame(members, "sketch long, digest binary, kmers int, n long"))
         assert pairs.count() == size - 1
+
+
+def test_texts_far_from_their_hub_are_compared(spark):
+    """x and y share a sketch with h, which meets most others, and neither is linked to it."""
+    h, x, y, z = b"h", b"x", b"y", b"z"
+    members = spark.createDataFrame([(1, h, 100, 3), (1, x, 100, 3), (1, y, 100, 3), (2, h, 100, 2), (2, z, 100, 2)], "sketch long, digest binary, kmers int, n long")
+    kmers = np.random.default_rng(5).integers(0, 1 << 63, 200).astype(np.uint64)
+    of = {h: kmers[100:], x: kmers[:100], y: kmers[5:105], z: kmers[100:]}
+    sketched = spark.createDataFrame([(d, 100, *nd.parities(k).tolist()) for d, k in of.items()], f"digest binary, kmers int, {', '.join(f'{p} long' for p in nd.PARITIES)}")
+    found = lambda labels: {(bytes(r.a), bytes(r.b)) for r in nd.remaining_pairs(members, sketched, spark.createDataFrame(labels, "node binary, label binary")).collect()}
+    assert {(bytes(r.a), bytes(r.b)) for r in nd.candidate_pairs(members).collect()} == {(h, x), (h, y), (h, z)}
+    assert found([(h, h), (z, h)]) == {(x, y)}
+    assert found([(h, h), (z, h), (x, x), (y, x)]) == set()
