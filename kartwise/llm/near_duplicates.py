@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,25 @@ def order_sketches(kmers: np.ndarray) -> np.ndarray:
     return np.append(usual, _least_in_order(kmers, _FACTORS[SKETCHES:], SHORT_DRAWN)) if len(kmers) <= SHORT else usual
 
 
+def longest_common(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest sequence that both ``a`` and ``b`` hold in order, by bit vectors over ``b``."""
+    values, numbers = np.unique(np.concatenate([a, b]), return_inverse=True)
+    order = np.argsort(numbers[len(a) :], kind="stable")
+    ends = np.searchsorted(numbers[len(a) :][order], np.arange(len(values) + 1))
+
+    @lru_cache(256)
+    def places(number: int) -> int:
+        found = np.zeros(len(b), np.uint8)
+        found[order[ends[number] : ends[number + 1]]] = 1
+        return int.from_bytes(np.packbits(found, bitorder="little").tobytes(), "little")
+
+    full = row = (1 << len(b)) - 1
+    for number in numbers[: len(a)].tolist():
+        if met := row & places(number):
+            row = ((row + met) | (row - met)) & full
+    return len(b) - row.bit_count()
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Labelled k-mers aligned in order within the band, as a share of all k-mers of both texts."""
     if not len(a) or not len(b):
@@ -97,6 +117,22 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
+def text_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Plain k-mers of two texts aligned in order, as a share of all k-mers of both.
+
+    Labels tie a k-mer's first occurrence to the first one in the other text, which may not be the one in line. So where labelled
+    k-mers fall short only by their order, and some repeat, the plain ones are aligned.
+    """
+    x, y = labelled(a), labelled(b)
+    s, both = aligned_similarity(x, y), len(a) + len(b)
+    if s < LEAST_SIMILARITY and any(len(np.unique(k)) < len(k) for k in (a, b)):
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        if shared >= LEAST_SIMILARITY * (both - shared):
+            aligned = longest_common(a, b)
+            return aligned / (both - aligned)
+    return s
+
+
 def parities(kmers: np.ndarray) -> np.ndarray:
     """For each of 512 classes of k-mers, whether the text has an odd number of them, as eight 64-bit values.
 
@@ -186,7 +222,7 @@ def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def similarity(x: pa.Array, y: pa.Array) -> pa.Array:
-        return pa.array([aligned_similarity(p, q) for p, q in zip(_kmers_of(x), _kmers_of(y))], pa.float64())
+        return pa.array([text_similarity(p, q) for p, q in zip(_kmers_of(x, plain_kmers), _kmers_of(y, plain_kmers))], pa.float64())
 
     return pairs.join(one, "a").join(other, "b").select(*pairs.columns, similarity("text_a", "text_b").alias("s"))
 

@@ -69,3 +69,27 @@ def test_texts_far_from_their_hub_are_compared(spark):
     assert {(bytes(r.a), bytes(r.b)) for r in nd.candidate_pairs(members).collect()} == {(h, x), (h, y), (h, z)}
     assert found([(h, h), (z, h)]) == {(x, y)}
     assert found([(h, h), (z, h), (x, x), (y, x)]) == set()
+
+
+def test_a_passage_repeated_in_front_keeps_texts_similar(spark):
+    """Made-up texts; the second begins with the passage that ends both."""
+    passage, body = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("p", 30), ("b", 170)))
+    rows = spark.createDataFrame([(b"a", f"{body} {passage}"), (b"b", f"{passage} {body} {passage}")], "digest binary, text string")
+    pairs = spark.createDataFrame([(b"a", b"b")], "a binary, b binary")
+    # all 196 k-mers of the first text, and 30 more in the second
+    assert nd.score_pairs(pairs, rows).first().s == pytest.approx(196 / 226)
+
+
+def test_longest_common_run_equals_a_plain_search():
+    def plain(a: list[int], b: list[int]) -> int:
+        row = [0] * (len(b) + 1)
+        for x in a:
+            before = 0
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+        return row[-1]
+
+    draw = random.Random(3)
+    for kinds in (1, 2, 5, 60) * 20:
+        a, b = ([draw.randrange(kinds) for _ in range(draw.randint(1, 90))] for _ in "ab")
+        assert nd.longest_common(np.array(a, np.uint64), np.array(b, np.uint64)) == plain(a, b)
