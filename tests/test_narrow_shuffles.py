@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from kartwise.jobs import sheet_ops
+import os
+
+from kartwise.config import checkpoint_root, ensure_checkpoint_dir
+from kartwise.jobs import loading, sheet_ops
 from kartwise.operators.dedup import dedup_exact, dedup_exact_rejects
-from kartwise.operators.keys import KeySet, keep_in_bitmaps, key_bitmaps
+from kartwise.operators.keys import KeySet, keep_in_bitmaps, keep_likely, key_bitmaps
 from kartwise.sinks.files import materialize
 from kartwise.sources.raw import SheetSet
 
@@ -35,3 +38,22 @@ def test_dense_order_keys_shrink_tenfold_and_lines_stay_in_place(spark, data_roo
     assert bitmaps.count() * 4096 * 10 < orders.count() * 8
     plan = sheet_ops.fk_keep_valid(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_likely_rows_are_few_and_miss_none(spark):
+    df = spark.range(20_000).selectExpr("id", "unhex(sha2(cast(id as string), 256)) AS digest")
+    kept = {r.id for r in keep_likely(df, "digest", df.where("id % 100 = 0")).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 220
+    assert keep_likely(df, "digest", df.limit(0)).count() == 0
+
+
+def written_aside(spark) -> set[str]:
+    ensure_checkpoint_dir(spark)
+    runs = f"{checkpoint_root(spark).removeprefix('file:')}/kartwise-runs"
+    return {f for f in os.listdir(runs) if f.startswith("batch-")} if os.path.isdir(runs) else set()
+
+
+def test_the_batch_stores_cleaned_tables_without_another_copy(spark, small):
+    before = written_aside(spark)
+    loading.etl_end_to_end(spark, small)
+    assert written_aside(spark) == before
