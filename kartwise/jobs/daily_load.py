@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,12 +77,19 @@ def with_load_day(sheet: DataFrame, log: DataFrame) -> DataFrame:
     return sheet.join(days, ORDER_COL, "left")
 
 
+def arrivals(sheets: Mapping[str, DataFrame], logs: Mapping[str, DataFrame]) -> DataFrame:
+    """(dataset, load_day, n): the rows of each sheet by the day on which they came."""
+    parts = [
+        with_load_day(sheets[name].select(ORDER_COL), logs[name]).groupBy(F.lit(name).alias("dataset"), F.col(CAME).alias("load_day")).agg(F.count("*").alias("n"))
+        for name in CLEAN_ORDER
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def first_to_come(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The first row of each key by load day and sheet row, cleaned and typed. Rows with a null in their key are left out."""
+    """The first row of each key by load day and sheet row. Rows with a null in their key are left out."""
     key = list(spec.store_key)
-    turn = F.struct(_placed(CAME).alias("day"), F.col(ORDER_COL).alias("row"))
-    firsts = first_per_key(rows.dropna(subset=key).withColumn("_turn", turn), key, "_turn")
-    return typed_frame(firsts, spec, keep=[CAME])
+    return first_per_key(rows.dropna(subset=key), key, CAME, ORDER_COL)
 
 
 def with_stored_day(rows: DataFrame, spec: DatasetSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -97,15 +105,21 @@ def with_stored_day(rows: DataFrame, spec: DatasetSpec, parents: Mapping[str, Da
     return rows.select(*spec.data_columns, ORDER_COL, CAME, F.nullif(day, F.lit(_LAST)).alias(STORED), known.alias("ready"))
 
 
-def load_days(store: DailyStore, sheets: Mapping[str, DataFrame], logs: Mapping[str, DataFrame], until: dt.date | None = None) -> None:
-    """Load all days after the last one loaded, up to ``until``; without it every row, also those without a load day."""
+def load_days(
+    store: DailyStore, sheets: Mapping[str, DataFrame], logs: Mapping[str, DataFrame], arrived: DataFrame, until: dt.date | None = None
+) -> None:
+    """Load all days after the last one loaded, up to ``until``; without it every row, also those without a load day.
+
+    ``arrived`` has the sheets' :func:`arrivals`.
+    """
     spark, after, tables = store.spark, store.loaded_through(), store.tables
     run_dir = new_run_dir(spark, "daily-load")
     tables.create_tables()
-    came = {name: with_load_day(sheets[name], logs[name]) for name in CLEAN_ORDER}
+    # Typed cells take less than their text, so they are typed before any shuffle. Keys are whole numbers, which stay as they are.
+    came = {name: with_load_day(typed_frame(sheets[name], DATASETS[name]), logs[name]) for name in CLEAN_ORDER}
     if until is None:
-        latest = [came[name].agg(F.max(CAME)).first()[0] for name in CLEAN_ORDER]
-        through = max([d for d in (*latest, after) if d], default=dt.date.min)
+        latest = arrived.agg(F.max("load_day")).first()[0]
+        through = max([d for d in (latest, after) if d], default=dt.date.min)
     else:
         through = max(until, after or until)
 
@@ -136,20 +150,22 @@ def load_days(store: DailyStore, sheets: Mapping[str, DataFrame], logs: Mapping[
     store.commit(through, f"{run_dir}/waiting")
 
 
-def load_history(store: DailyStore, sheets: Mapping[str, DataFrame], logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Per dataset and load day: rows that came, rows stored, and rows still waiting when the day ended."""
-    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    counts = None
+def load_history(store: DailyStore, arrived: DataFrame) -> DataFrame:
+    """Per dataset and load day: rows that came, rows stored, and rows still waiting when the day ended.
+
+    ``arrived`` has the sheets' :func:`arrivals`.
+    """
+    none = F.lit(0).cast("bigint")
+    counts = arrived.select("dataset", "load_day", F.col("n").alias("arrived"), none.alias("stored"), none.alias("entered"))
     for name in CLEAN_ORDER:
         stored = store.tables.read(name)
         entered = stored.select(CAME)
         if name in CHILDREN:
             entered = entered.union(store.waiting(name).select(CAME))
-        came = with_load_day(sheets[name], logs[name])
-        for day, rows, what in ((CAME, came, 0), (STORED, stored, 1), (CAME, entered, 2)):
+        for day, rows, what in ((STORED, stored, 1), (CAME, entered, 2)):
             daily = rows.groupBy(F.col(day).alias("load_day")).agg(F.count("*").alias("n"))
             part = daily.select(F.lit(name).alias("dataset"), "load_day", *((F.col("n") if i == what else none).alias(c) for i, c in enumerate(("arrived", "stored", "entered"))))
-            counts = part if counts is None else counts.union(part)
+            counts = counts.union(part)
     counts = materialize(store.spark, counts, new_run_dir(store.spark, "load-history"))
     every_day = counts.where("arrived > 0").select("load_day").distinct()
     names = F.explode(F.array(*map(F.lit, CLEAN_ORDER))).alias("dataset")
@@ -167,6 +183,7 @@ def daily_incremental_load(spark: SparkSession, source_dir: str, store_dir: str
     sheets = SheetSet(spark, source_dir)
     logs = {name: spark.read.parquet(f"{source_dir}/loads_{name}.parquet") for name in CLEAN_ORDER}
     store = DailyStore(spark, store_dir or f"{new_run_dir(spark, 'daily')}/store")
-    load_days(store, sheets, logs, until)
-    report = load_history(store, sheets, logs)
+    arrived = materialize(spark, arrivals(sheets, logs), new_run_dir(spark, "arrivals"))
+    load_days(store, sheets, logs, arrived, until)
+    report = load_history(store, arrived)
     return report.where(F.col("load_day") <= F.lit(until)) if until else report

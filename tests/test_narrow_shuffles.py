@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from kartwise.config import checkpoint_root, ensure_checkpoint_dir
-from kartwise.jobs import loading, sheet_ops
+from kartwise.jobs import daily_load, loading, sheet_ops
 from kartwise.operators.dedup import dedup_exact, dedup_exact_rejects
 from kartwise.operators.keys import KeySet, keep_in_bitmaps, keep_likely, key_bitmaps
 from kartwise.sinks.files import materialize
@@ -57,3 +57,9 @@ def test_the_batch_stores_cleaned_tables_without_another_copy(spark, small):
     before = written_aside(spark)
     loading.etl_end_to_end(spark, small)
     assert written_aside(spark) == before
+
+
+def test_daily_rows_are_stored_without_another_copy(spark, small):
+    before = written_aside(spark)
+    daily_load.daily_incremental_load(spark, small)
+    assert written_aside(spark) == before
