@@ -7,8 +7,8 @@ k-mers of both, and classes are the connected components of the links.
 
 Of the texts that share a sketch, each is first aligned with their hub, the text that shares most sketches with others. That puts most copies in
 one class, and texts of one class need not be compared. Then all other pairs that share a sketch are aligned, unless counts of their
-k-mers show that they can't be similar. These counts are compared for all pairs of classes in a group, so their number grows with the square of a
-large group of texts that are alike but not similar enough.
+k-mers show that they can't be similar. Texts outside their group's largest class have these counts compared with the whole group's, so the
+comparisons, though not the pairs that are left, grow with the square of a large group of texts that are alike but not similar enough.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ SKETCHES, DRAWN = 24, 5
 SHORT, SHORT_SKETCHES, SHORT_DRAWN = 40, 12, 2
 # An alignment may shift by this share of both texts' k-mers, as far as texts of similarity 0.6 can.
 BAND = 0.25
-# Columns of a text's parities.
+# Columns of a text's parities, and classes of k-mers in its finer ones.
 PARITIES = [f"odd{i}" for i in range(8)]
+FINE = 4096
 
 _FACTORS = mix(np.arange(1, SKETCHES + SHORT_SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -133,12 +134,12 @@ def text_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return s
 
 
-def parities(kmers: np.ndarray) -> np.ndarray:
-    """For each of 512 classes of k-mers, whether the text has an odd number of them, as eight 64-bit values.
+def parities(kmers: np.ndarray, classes: int = 64 * len(PARITIES)) -> np.ndarray:
+    """For each of so many classes of k-mers, whether the text has an odd number of them, as 64-bit values.
 
-    Two texts differ in at most as many of these bits as they have k-mers that the other one lacks.
+    Two texts differ in at most as many of these bits as they have k-mers that the other one lacks. More classes come closer to that number.
     """
-    odd = np.bincount((kmers >> np.uint64(20)).astype(np.int64) & 511, minlength=512) & 1
+    odd = np.bincount((kmers >> np.uint64(20)).astype(np.int64) & (classes - 1), minlength=classes) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -205,14 +206,18 @@ def remaining_pairs(members: DataFrame, sketched: DataFrame, labels: DataFrame)
     ``labels`` has the classes that the links with hubs make. Only pairs whose numbers of k-mers or :data:`PARITIES` rule out a link are left out.
     """
     placed = members.join(labels, F.col("digest") == F.col("node"), "left").select("sketch", "digest", F.coalesce("label", "digest").alias("label"))
-    mixed = placed.groupBy("sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("sketch")
-    placed = placed.join(mixed, "sketch").join(sketched.select("digest", "kmers", *PARITIES), "digest")
+    groups = placed.groupBy("sketch").agg(F.mode("label", True).alias("largest"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    placed = placed.join(groups.select("sketch", "largest"), "sketch").withColumn("apart", F.col("label") != F.col("largest")).drop("largest")
+    placed = placed.join(sketched.select("digest", "kmers", *PARITIES, "fine"), "digest")
     one, other = (placed.select("sketch", *(F.col(c).alias(f"{c}_{side}") for c in placed.columns if c != "sketch")) for side in "ab")
+    most = (1 - LEAST_SIMILARITY) / (1 + LEAST_SIMILARITY) * (F.col("kmers_a") + F.col("kmers_b")) + 1e-6
     differ = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
-    alike = (F.col("digest_a") < F.col("digest_b")) & (F.col("label_a") != F.col("label_b"))
+    differ_finely = F.aggregate(F.zip_with("fine_a", "fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+    alike = (F.col("label_a") != F.col("label_b")) & (~F.col("apart_b") | (F.col("digest_a") < F.col("digest_b")))
     alike &= F.least("kmers_a", "kmers_b") >= LEAST_SIMILARITY * F.greatest("kmers_a", "kmers_b")
-    alike &= differ <= (1 - LEAST_SIMILARITY) / (1 + LEAST_SIMILARITY) * (F.col("kmers_a") + F.col("kmers_b")) + 1e-6
-    return one.join(other, "sketch").where(alike).select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+    alike &= (differ <= most) & (differ_finely <= most)  # the finer ones take longer, so they come last
+    pairs = one.where("apart_a").join(other, "sketch").where(alike)
+    return pairs.select(F.least("digest_a", "digest_b").alias("a"), F.greatest("digest_a", "digest_b").alias("b")).distinct()
 
 
 def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -233,12 +238,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     ensure_on_workers(spark)
     path = new_run_dir(spark, "near-duplicates")
 
-    @F.arrow_udf(f"struct<kmers: int, sketches: array<bigint>, {', '.join(f'{p}: bigint' for p in PARITIES)}>")
+    @F.arrow_udf(f"struct<kmers: int, sketches: array<bigint>, {', '.join(f'{p}: bigint' for p in PARITIES)}, fine: array<bigint>>")
     def sketches(texts: pa.Array) -> pa.Array:
-        found = [(len(k), order_sketches(k).view(np.int64), parities(k)) for k in _kmers_of(texts)]
-        bits = np.array([p for _, _, p in found], np.int64).reshape(-1, len(PARITIES))
-        columns = [pa.array([n for n, _, _ in found], pa.int32()), pa.array([s for _, s, _ in found], pa.list_(pa.int64())), *map(pa.array, bits.T.copy())]
-        return pa.StructArray.from_arrays(columns, ["kmers", "sketches", *PARITIES])
+        found = [(len(k), order_sketches(k).view(np.int64), parities(k), parities(k, FINE)) for k in _kmers_of(texts)]
+        counts, drawn, bits, fine = zip(*found) if found else ([], [], [], [])
+        bits = np.array(bits, np.int64).reshape(-1, len(PARITIES))
+        columns = [pa.array(counts, pa.int32()), pa.array(drawn, pa.list_(pa.int64())), *map(pa.array, bits.T.copy()), pa.array(fine, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["kmers", "sketches", *PARITIES, "fine"])
 
     docs.select(text_digest("text").alias("digest"), sketches("text").alias("s")).select("digest", "s.*").dropDuplicates(["digest"]).write.parquet(f"{path}/sketched")
     sketched = spark.read.parquet(f"{path}/sketched")

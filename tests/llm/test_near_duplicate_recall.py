@@ -58,19 +58,38 @@ def test_pairs_grow_with_the_texts(spark):
         assert pairs.count() == size - 1
 
 
+def sketched_rows(spark, kmers: dict[bytes, np.ndarray]):
+    rows = [(d, len(k), *nd.parities(k).tolist(), nd.parities(k, nd.FINE).tolist()) for d, k in kmers.items()]
+    return spark.createDataFrame(rows, f"digest binary, kmers int, {', '.join(f'{p} long' for p in nd.PARITIES)}, fine array<long>")
+
+
 def test_texts_far_from_their_hub_are_compared(spark):
     """x and y share a sketch with h, which meets most others, and neither is linked to it."""
     h, x, y, z = b"h", b"x", b"y", b"z"
     members = spark.createDataFrame([(1, h, 100, 3), (1, x, 100, 3), (1, y, 100, 3), (2, h, 100, 2), (2, z, 100, 2)], "sketch long, digest binary, kmers int, n long")
     kmers = np.random.default_rng(5).integers(0, 1 << 63, 200).astype(np.uint64)
     of = {h: kmers[100:], x: kmers[:100], y: kmers[5:105], z: kmers[100:]}
-    sketched = spark.createDataFrame([(d, 100, *nd.parities(k).tolist()) for d, k in of.items()], f"digest binary, kmers int, {', '.join(f'{p} long' for p in nd.PARITIES)}")
+    sketched = sketched_rows(spark, of)
     found = lambda labels: {(bytes(r.a), bytes(r.b)) for r in nd.remaining_pairs(members, sketched, spark.createDataFrame(labels, "node binary, label binary")).collect()}
     assert {(bytes(r.a), bytes(r.b)) for r in nd.candidate_pairs(members).collect()} == {(h, x), (h, y), (h, z)}
     assert found([(h, h), (z, h)]) == {(x, y)}
     assert found([(h, h), (z, h), (x, x), (y, x)]) == set()
 
 
+def test_loose_relatives_leave_only_similar_pairs(spark):
+    """Made-up k-mers: 120 long texts that have 0.67 of them in common two by two, and each tenth one a near copy besides."""
+    draw = np.random.default_rng(7)
+    fresh = lambda n: draw.integers(0, 1 << 63, n).astype(np.uint64)
+    base = fresh(800)
+    of = {f"{i:03}".encode(): np.concatenate([base, fresh(200)]) for i in range(120)}
+    near = {d + b"+": np.concatenate([k[:-50], fresh(50)]) for d, k in list(of.items())[::10]}
+    of |= near
+    members = spark.createDataFrame([(s, d, 1000, len(of)) for s in range(3) for d in of], "sketch long, digest binary, kmers int, n long")
+    labels = spark.createDataFrame([(b"000", b"000")], "node binary, label binary")
+    pairs = {(bytes(r.a), bytes(r.b)) for r in nd.remaining_pairs(members, sketched_rows(spark, of), labels).collect()}
+    assert pairs == {(d[:-1], d) for d in near}
+
+
 def test_a_passage_repeated_in_front_keeps_texts_similar(spark):
     """Made-up texts; the second begins with the passage that ends both."""
     passage, body = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("p", 30), ("b", 170)))
